@@ -3,7 +3,8 @@
 Each ``<name>.sql`` file computes the result of the job of the same name
 directly from the stored tables, registered as views under their table
 names. A marker ``{{other}}`` stands for the text of ``other.sql`` as a
-subquery. Tests run these statements with DuckDB and compare the results
+subquery; files whose names start with ``_`` are such shared parts and
+belong to no job. Tests run these statements with DuckDB and compare the results
 with the Spark jobs.
 """
 
@@ -26,5 +27,5 @@ def available() -> list[str]:
     return sorted(
         p.name[: -len(".sql")]
         for p in resources.files(__package__).iterdir()
-        if p.name.endswith(".sql")
+        if p.name.endswith(".sql") and not p.name.startswith("_")
     )
