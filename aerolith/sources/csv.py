@@ -21,6 +21,10 @@ from pyspark.sql import types as T
 from aerolith.schemas import RAW_COLUMNS, SOURCE_COLUMN
 
 
+# Marks a quoted empty field while reading, so it becomes empty text instead of NULL.
+_EMPTY_MARK = "\u0001"
+
+
 def _normalized(path: F.Column) -> F.Column:
     """A path without its ``file:`` scheme, so given and scanned paths compare equal."""
     return F.regexp_replace(path, "^file:/*", "/")
@@ -75,6 +79,7 @@ def read_staged_csv(
             .option("header", True)
             .option("enforceSchema", True)
             .option("mode", "PERMISSIVE")
+            .option("emptyValue", _EMPTY_MARK)
             .csv(paths)
         )
         by_name = {}
@@ -82,7 +87,11 @@ def read_staged_csv(
             if name in columns and name not in by_name:
                 by_name[name] = pos
         selected = [
-            (F.col(by_name[c]) if c in by_name else F.lit(None).cast("string")).alias(c)
+            (
+                F.when(F.col(by_name[c]) == _EMPTY_MARK, F.lit("")).otherwise(F.col(by_name[c]))
+                if c in by_name
+                else F.lit(None).cast("string")
+            ).alias(c)
             for c in columns
         ]
         path_map = spark.createDataFrame([(p,) for p in paths], "given string").withColumn(
