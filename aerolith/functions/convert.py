@@ -39,8 +39,8 @@ def to_int(c: str | Column) -> Column:
     gives NULL. Truncation drops the fraction textually, so no rounding can
     push a value such as ``2147483647.9999999`` out of range.
     """
-    whole = F.regexp_extract(_col(c), DECIMAL_TEXT, 1)
-    return F.when(whole != "", whole.try_cast("int"))
+    # No match extracts empty text, whose int cast is NULL; one regex pass per value.
+    return F.regexp_extract(_col(c), DECIMAL_TEXT, 1).try_cast("int")
 
 
 def cancelled_flag(c: str | Column) -> Column:
