@@ -35,8 +35,14 @@ from aerolith.schemas import DELAY_COLUMNS, FACT_COLUMNS, FACT_SCHEMA, RAW_SCHEM
 def staged_line_stream(
     spark: SparkSession, folder: str, files_per_batch: int | None = None
 ) -> DataFrame:
-    """A stream of staged flight lines from the files arriving in ``folder``."""
-    reader = spark.readStream.schema(RAW_SCHEMA)
+    """A stream of staged flight lines from the files arriving in ``folder``.
+
+    The file source normally ignores files older than the newest file seen
+    minus ``maxFileAge``; a delivery carrying an old timestamp would then be
+    skipped. The age window is made wide enough to admit every file, and the
+    source's seen-files log still reads each path once.
+    """
+    reader = spark.readStream.schema(RAW_SCHEMA).option("maxFileAge", "36500d")
     if files_per_batch:
         reader = reader.option("maxFilesPerTrigger", files_per_batch)
     return reader.parquet(folder)
