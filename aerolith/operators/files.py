@@ -128,7 +128,7 @@ def with_header_check(listing: DataFrame, required: list[str] = FACT_COLUMNS) ->
             "has_required": F.coalesce(holds_all(names, required), F.lit(False)),
             "missing": F.when(
                 F.col("header").isNotNull(), missing_names(names, required)
-            ).otherwise(F.array(*[F.lit(r) for r in required])),
+            ).otherwise(F.array(*[F.lit(r) for r in sorted(required)])),
         }
     )
 

@@ -269,3 +269,18 @@ def test_preview_is_five_rows_of_the_exploration_output(spark, small_dir):
 def test_project_flights_reports_failing_files(spark, small_dir):
     failures = {r.file_path: r.missing for r in files.project_flights_failures(spark, small_dir).collect()}
     assert any("Distance" in m for m in failures.values())
+
+
+def test_real_folder_listing_and_manifest(spark, scratch):
+    from aerolith.operators.files import manifest
+    from aerolith.sources.files import list_folder
+
+    # Made-up staging folder: one match, a wrong-case extension, a partial upload, a readme.
+    for name in ["OnTime_Reporting_2021_1 (copy).csv", "b.CSV", "c.csv.tmp", "readme.txt"]:
+        with open(os.path.join(scratch, name), "w") as fh:
+            fh.write("x\n")
+    listing = list_folder(spark, scratch)
+    assert listing.count() == 4
+    rows = manifest(listing, scratch).collect()
+    assert [(r.name, r.extension) for r in rows] == [("OnTime_Reporting_2021_1 (copy)", "csv")]
+    assert manifest(listing, scratch, "nothing*").count() == 0
