@@ -284,3 +284,19 @@ def test_real_folder_listing_and_manifest(spark, scratch):
     rows = manifest(listing, scratch).collect()
     assert [(r.name, r.extension) for r in rows] == [("OnTime_Reporting_2021_1 (copy)", "csv")]
     assert manifest(listing, scratch, "nothing*").count() == 0
+
+
+def test_stage_archives_writes_lines_and_statuses(spark, small_dir, scratch):
+    from aerolith.plans.archives import stage_archives
+    from aerolith.schemas import RAW_SCHEMA
+    from aerolith.sources.tables import archive_blobs
+
+    staging = os.path.join(scratch, "staged")
+    status = stage_archives(archive_blobs(spark, small_dir), staging, os.path.join(scratch, "status"))
+    by_path = {r.archive_path: r for r in status.collect()}
+    members = _python_members(small_dir)
+    for path, _ in _blobs(small_dir):
+        ok = any(a == path for a, _m in members)
+        assert by_path[path].folder == ("completed" if ok else "error")
+    staged = spark.read.schema(RAW_SCHEMA).parquet(staging)
+    assert staged.count() == sum(n for _h, n in members.values())
