@@ -3,8 +3,9 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from aerolith.llm import exact_dedup, url_filter
+from aerolith.llm import exact_dedup, language, near_dups, url_filter
 from aerolith.sources.tables import read_table
 
 #: Listed hosts and path prefixes with their verdicts.
@@ -29,3 +30,23 @@ def judged_urls(spark: SparkSession, tables_dir: str) -> DataFrame:
     return url_filter.judge_urls(read_table(spark, tables_dir, "pages"), rules).select(
         "page_id", "host", "path", "rule", "verdict"
     )
+
+
+def predicted_languages(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Each document's predicted language and score, by a model that never saw a third of them."""
+    docs = read_table(spark, tables_dir, "documents")
+    held_out = F.coalesce(F.crc32(F.col("doc_id").cast("string")) % 3 == 1, F.lit(False))
+    model = language.fit(docs.where(~held_out))
+    found = language.language_of(spark, model, F.col("text"))
+    return docs.select("doc_id", held_out.alias("held_out"), found.alias("found")).select(
+        "doc_id",
+        "held_out",
+        F.col("found.lang").alias("lang_pred"),
+        "found.score",
+        (F.col("found.score") < language.MIN_SCORE).alias("rejected"),
+    )
+
+
+def near_copies(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Each document with its group of near duplicates and the number of documents similar to it."""
+    return near_dups.near_groups(read_table(spark, tables_dir, "documents"))
