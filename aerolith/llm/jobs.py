@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from aerolith.llm import exact_dedup, language, near_dups, url_filter
+from aerolith.llm import exact_dedup, language, near_dups, repeats, url_filter
 from aerolith.sources.tables import read_table
 
 #: Listed hosts and path prefixes with their verdicts.
@@ -50,3 +50,16 @@ def predicted_languages(spark: SparkSession, tables_dir: str) -> DataFrame:
 def near_copies(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Each document with its group of near duplicates and the number of documents similar to it."""
     return near_dups.near_groups(read_table(spark, tables_dir, "documents"))
+
+
+def without_repeats(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Each document's size, what was removed as repeated elsewhere, and a digest of the rest."""
+    cut = repeats.remove_repeats(read_table(spark, tables_dir, "documents").select("doc_id", "text"))
+    n_bytes = F.octet_length(F.coalesce("text", F.lit(""))).cast("long")
+    return cut.select(
+        "doc_id",
+        n_bytes.alias("n_bytes"),
+        (n_bytes - F.octet_length("kept")).alias("n_removed"),
+        F.size("removed").cast("long").alias("n_spans"),
+        F.sha2("kept", 256).alias("kept_sha256"),
+    )

@@ -127,21 +127,19 @@ def near_groups(
     """
     bands, rows = bands_for(similarity, recall)
 
-    def sign(batches):
-        for batch in batches:
-            out = []
-            for text in batch["text"]:
-                found = shingle_set(text)
-                if len(found):
-                    out.append((set_key(found), len(found), signature(found, bands, rows).view(np.int64)))
-                else:
-                    out.append((None, 0, None))
-            yield pd.DataFrame(out, columns=["key", "size", "bands"]).assign(id=batch["id"])[
-                ["id", "key", "size", "bands"]
-            ].astype({"id": "Int64"})
+    @F.pandas_udf("key binary, size long, bands array<long>")
+    def sign(batch: pd.Series) -> pd.DataFrame:
+        out = []
+        for text in batch:
+            found = shingle_set(text)
+            if len(found):
+                out.append((set_key(found), len(found), signature(found, bands, rows).view(np.int64)))
+            else:
+                out.append((None, 0, None))
+        return pd.DataFrame(out, columns=["key", "size", "bands"])
 
     texts = docs.select(F.col(id_col).cast("long").alias("id"), F.col(text_col).alias("text"))
-    signed = stored(texts.mapInPandas(sign, "id long, key binary, size long, bands array<long>"), "signatures")
+    signed = stored(texts.select("id", sign("text").alias("s")).select("id", "s.*"), "signatures")
     classes = stored(
         signed.where("key IS NOT NULL AND id IS NOT NULL")
         .groupBy("key")
