@@ -2,10 +2,12 @@
 
 from __future__ import annotations
 
+import os
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from aerolith.llm import exact_dedup, language, near_dups, repeats, url_filter
+from aerolith.llm import decontaminate, exact_dedup, language, near_dups, packing, repeats, url_filter
 from aerolith.sources.tables import read_table
 
 #: Listed hosts and path prefixes with their verdicts.
@@ -63,3 +65,20 @@ def without_repeats(spark: SparkSession, tables_dir: str) -> DataFrame:
         F.size("removed").cast("long").alias("n_spans"),
         F.sha2("kept", 256).alias("kept_sha256"),
     )
+
+
+def benchmark_passages(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Each benchmark item that a document holds, with its place and similarity."""
+    return decontaminate.find_items(
+        read_table(spark, tables_dir, "documents"), read_table(spark, tables_dir, "benchmark")
+    )
+
+
+def packed_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Each piece of each document with its training sequence and its place there."""
+    return packing.pack(read_table(spark, tables_dir, "documents"), word_tokenizer())
+
+
+def word_tokenizer() -> str:
+    """The word-level tokenizer in the folder that TOKENIZER_DIR names."""
+    return os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json")

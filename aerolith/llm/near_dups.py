@@ -22,6 +22,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from aerolith.llm.components import connected_groups
+from aerolith.llm.keys import without
 from aerolith.llm.storage import stored
 from aerolith.llm.words import MIX, mixed, shingles, word_hashes
 
@@ -216,3 +217,9 @@ def near_groups(
         .otherwise(0)
         .alias("n_links"),
     )
+
+
+def drop_near_copies(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
+    """``docs`` with one document of each group of near duplicates: the one with the smallest id."""
+    groups = near_groups(docs, id_col, text_col)
+    return without(docs, stored(groups.where(F.col(id_col) != F.col("class_id")).select(id_col), "near-copies"), id_col)

@@ -19,6 +19,7 @@ import xxhash
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from aerolith.llm.keys import may_have
 from aerolith.llm.storage import stored
 from aerolith.llm.suffixes import common_prefixes, suffix_array
 from aerolith.llm.words import MIX, mixed
@@ -27,7 +28,6 @@ LENGTH = 200
 GRAM = 32
 PER_SHARD = 4096
 PART = 1 << 20
-FILTER_WORDS = 1 << 16
 BYTE_VALUES = mixed(np.arange(1, 257, dtype=np.uint64) * MIX)
 
 
@@ -259,25 +259,6 @@ def repeated_spans(docs: DataFrame, length: int = LENGTH, per_shard: int = PER_S
     return stored(found.groupBy("doc").agg(F.array_sort(F.collect_set(F.struct("begin", "end"))).alias("spans")), "spans")
 
 
-def _word_and_bit(column: str):
-    place = F.pmod(F.xxhash64(column), F.lit(FILTER_WORDS * 64))
-    bit = F.call_function("shiftleft", F.lit(1).cast("long"), F.pmod(place, F.lit(64)).cast("int"))
-    return F.shiftright(place, 6).alias("word"), bit.alias("bit")
-
-
-def may_have(rows: DataFrame, keys: DataFrame, column: str, absent: bool = False) -> DataFrame:
-    """Rows whose ``column`` may be among ``keys``, or with ``absent`` all the others.
-
-    Tests a bit table of fixed size, so that it can be broadcast whatever the number of keys. It
-    keeps most rows that a join would drop from its shuffle.
-    """
-    word, bit = _word_and_bit(column)
-    table = keys.select(word, bit).groupBy("word").agg(F.bit_or("bit").alias("bits"))
-    tested = rows.withColumns({"word": word, "bit": bit}).join(F.broadcast(table), "word", "left")
-    hit = F.coalesce(F.col("bits").bitwiseAND(F.col("bit")) != 0, F.lit(False))
-    return tested.where(~hit if absent else hit).select(rows.columns)
-
-
 def remove_repeats(
     docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", length: int = LENGTH, per_shard: int = PER_SHARD
 ) -> DataFrame:
