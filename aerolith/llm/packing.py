@@ -15,6 +15,7 @@ import re
 import zlib
 from bisect import bisect_left, insort
 from collections import defaultdict
+from unicodedata import is_normalized
 
 import numpy as np
 import pandas as pd
@@ -28,7 +29,12 @@ END_ID = 1
 STEPS = 64
 PATTERN_PIECES = 4
 PER_NUMBERING = 100_000
-MAX_KNOWN = 500_000
+MAX_KNOWN = 1_200_000
+#: Byte-level vocabularies write bytes without a printable Latin-1 character as the letters from 256 on.
+UNPRINTABLE = [*range(33), *range(127, 161), 173]
+BYTE_LETTERS = {byte: 256 + i for i, byte in enumerate(UNPRINTABLE)}
+#: A comma or full stop that ends a word; the tokenizer always parts them.
+MARK = re.compile(r"(?<=[^\W_])([.,])(?=[ \n\t\r]|\Z)")
 CHUNK = re.compile(r"[^ \n\t\r]+")
 PIECES = "array<struct<piece:int,start:bigint,length:bigint,ids_crc32:bigint>>"
 
@@ -36,8 +42,8 @@ PIECES = "array<struct<piece:int,start:bigint,length:bigint,ids_crc32:bigint>>"
 class TokenIds:
     """Token ids of texts as little-endian 32-bit bytes, remembered by run of non-blank characters.
 
-    For tokenizers that drop white space and never join tokens across it, so that a text's ids are
-    those of its runs in order.
+    For byte-level tokenizers that lower the case, take words as a whole, drop white space and never
+    join tokens across it, so that a text's ids are those of its runs in order.
     """
 
     def __init__(self, tokenizer_file: str):
@@ -47,31 +53,25 @@ class TokenIds:
         self.tokenizer, self.known = Tokenizer.from_file(tokenizer_file), {}
 
     def __call__(self, text: str | None) -> bytes:
-        runs = CHUNK.findall(text or "")
+        text = MARK.sub(r" \1", text or "")
+        if "<|" not in text and text.isascii():
+            text = text.lower()  # as the tokenizer does, but with fewer words to remember
+        runs = CHUNK.findall(text)
         new = {r for r in runs if r not in self.known}
         if new:
             if len(self.known) > MAX_KNOWN:
                 self.known.clear()
                 new = set(runs)
-            self.learn({run: self.parts(run) for run in new})
+            # What is left of most runs is one lower-case word, which needs none of the steps before merging.
+            plain = {r for r in new if r.isalpha() and r == r.lower() and is_normalized("NFC", r)}
+            for run in plain:
+                letters = run.encode().decode("latin-1").translate(BYTE_LETTERS)
+                self.known[run] = np.array([t.id for t in self.tokenizer.model.tokenize(letters)], "<u4").tobytes()
+            rest = list(new - plain)
+            for run, found in zip(rest, self.tokenizer.encode_batch(rest, add_special_tokens=False)):
+                self.known[run] = np.array(found.ids, "<u4").tobytes()
         return b"".join(map(self.known.__getitem__, runs))
 
-    @staticmethod
-    def parts(run: str) -> tuple[str, str]:
-        """A word in lower case and the mark that follows it, so that both are encoded once."""
-        word, mark = (run[:-1], run[-1]) if run[-1] in ".," else (run, "")
-        if not word.isalnum():
-            return run, ""
-        return word.lower() if word.isascii() else word, mark
-
-    def learn(self, new: dict[str, tuple[str, str]]) -> None:
-        """Encode the parts of new runs that aren't known yet."""
-        words = list({p for parts in new.values() for p in parts if p not in self.known})
-        for word, found in zip(words, self.tokenizer.encode_batch(words, add_special_tokens=False)):
-            self.known[word] = np.array(found.ids, "<u4").tobytes()
-        for run, (word, mark) in new.items():
-            self.known[run] = self.known[word] + self.known[mark]
-
 
 _tokenizers: dict[str, TokenIds] = {}
 
