@@ -12,6 +12,7 @@ from __future__ import annotations
 
 import os
 import re
+import struct
 import zlib
 from bisect import bisect_left, insort
 from collections import defaultdict
@@ -33,13 +34,22 @@ MAX_KNOWN = 1_200_000
 #: Byte-level vocabularies write bytes without a printable Latin-1 character as the letters from 256 on.
 UNPRINTABLE = [*range(33), *range(127, 161), 173]
 BYTE_LETTERS = {byte: 256 + i for i, byte in enumerate(UNPRINTABLE)}
+#: Words, and the comma or full stop after them on its own, since the tokenizer parts these; else all
+#: up to the next white space.
+RUN = re.compile(r"[^\W_]+(?=[.,]?(?:[ \n\t\r]|\Z))|[^ \n\t\r]+")
+PIECES = 4
+PER_NUMBERING = 100_000
+MAX_KNOWN = 1_200_000
+#: Byte-level vocabularies write bytes without a printable Latin-1 character as the letters from 256 on.
+UNPRINTABLE = [*range(33), *range(127, 161), 173]
+BYTE_LETTERS = {byte: 256 + i for i, byte in enumerate(UNPRINTABLE)}
 #: A comma or full stop that ends a word; the tokenizer always parts them.
 MARK = re.compile(r"(?<=[^\W_])([.,])(?=[ \n\t\r]|\Z)")
 CHUNK = re.compile(r"[^ \n\t\r]+")
 PIECES = "array<struct<piece:int,start:bigint,length:bigint,ids_crc32:bigint>>"
 
 
-class TokenIds:
+class TokenIds(dict):
     """Token ids of texts as little-endian 32-bit bytes, remembered by run of non-blank characters.
 
     For byte-level tokenizers that lower the case, take words as a whole, drop white space and never
@@ -50,27 +60,26 @@ class TokenIds:
         os.environ["TOKENIZERS_PARALLELISM"] = "false"
         from tokenizers import Tokenizer
 
-        self.tokenizer, self.known = Tokenizer.from_file(tokenizer_file), {}
+        self.tokenizer = Tokenizer.from_file(tokenizer_file)
+        self.merge = self.tokenizer.model.tokenize
 
     def __call__(self, text: str | None) -> bytes:
-        text = MARK.sub(r" \1", text or "")
+        if len(self) > MAX_KNOWN:
+            self.clear()
+        text = text or ""
         if "<|" not in text and text.isascii():
             text = text.lower()  # as the tokenizer does, but with fewer words to remember
-        runs = CHUNK.findall(text)
-        new = {r for r in runs if r not in self.known}
-        if new:
-            if len(self.known) > MAX_KNOWN:
-                self.known.clear()
-                new = set(runs)
-            # What is left of most runs is one lower-case word, which needs none of the steps before merging.
-            plain = {r for r in new if r.isalpha() and r == r.lower() and is_normalized("NFC", r)}
-            for run in plain:
-                letters = run.encode().decode("latin-1").translate(BYTE_LETTERS)
-                self.known[run] = np.array([t.id for t in self.tokenizer.model.tokenize(letters)], "<u4").tobytes()
-            rest = list(new - plain)
-            for run, found in zip(rest, self.tokenizer.encode_batch(rest, add_special_tokens=False)):
-                self.known[run] = np.array(found.ids, "<u4").tobytes()
-        return b"".join(map(self.known.__getitem__, runs))
+        return b"".join(map(self.__getitem__, RUN.findall(text)))
+
+    def __missing__(self, run: str) -> bytes:
+        if run.isalpha() and run == run.lower() and is_normalized("NFC", run):
+            # One lower-case word needs none of the tokenizer's steps before merging.
+            letters = run if run.isascii() else run.encode().decode("latin-1").translate(BYTE_LETTERS)
+            ids = [t.id for t in self.merge(letters)]
+        else:
+            ids = self.tokenizer.encode(run, add_special_tokens=False).ids
+        self[run] = found = struct.pack(f"<{len(ids)}I", *ids)
+        return found
 
 
 _tokenizers: dict[str, TokenIds] = {}
@@ -218,7 +227,9 @@ def pack(
 
     @F.pandas_udf(PIECES)
     def cut(texts: pd.Series) -> pd.Series:
-        ids = _tokenizers.get(tokenizer_file) or _tokenizers.setdefault(tokenizer_file, TokenIds(tokenizer_file))
+        if tokenizer_file not in _tokenizers:
+            _tokenizers[tokenizer_file] = TokenIds(tokenizer_file)
+        ids = _tokenizers[tokenizer_file]
         end = END_ID.to_bytes(4, "little")
         return pd.Series([pieces_of(ids(t) + end, size) for t in texts], dtype=object)
 
