@@ -7,7 +7,17 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from aerolith.llm import decontaminate, exact_dedup, language, near_dups, packing, repeats, url_filter
+from aerolith.llm import (
+    decontaminate,
+    exact_dedup,
+    html_text,
+    language,
+    licenses,
+    near_dups,
+    packing,
+    repeats,
+    url_filter,
+)
 from aerolith.sources.tables import read_table
 
 #: Listed hosts and path prefixes with their verdicts.
@@ -82,3 +92,13 @@ def packed_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
 def word_tokenizer() -> str:
     """The word-level tokenizer in the folder that TOKENIZER_DIR names."""
     return os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json")
+
+
+def main_texts(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Each page's article without what surrounds it."""
+    return html_text.extract(read_table(spark, tables_dir, "pages")).select("page_id", "url", "text", "n_chars")
+
+
+def license_notices(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Each license notice in each document, how complete it is and where it stands."""
+    return licenses.find_notices(read_table(spark, tables_dir, "documents"))
