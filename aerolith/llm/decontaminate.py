@@ -88,7 +88,10 @@ class BenchmarkIndex:
             width = min(size, len(words))
             inside = max(width - n + 1, 1)
             # A window that similar to an item has at least this share of its shingles in the benchmark.
-            starts = np.flatnonzero(sums[inside:] - sums[:-inside] >= math.ceil(self.similarity * inside - 1e-9))
+            least = math.ceil(self.similarity * inside - 1e-9)
+            if sums[-1] < least:
+                continue
+            starts = np.flatnonzero(sums[inside:] - sums[:-inside] >= least)
             for at in range(0, len(starts), WINDOWS):
                 begin = starts[at : at + WINDOWS]
                 found = fingerprints(words[begin[:, None] + np.arange(width)])

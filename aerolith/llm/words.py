@@ -9,7 +9,7 @@ import xxhash
 
 WORD = re.compile(r"\w+")
 SHINGLE = 5
-MAX_KNOWN = 500_000
+MAX_KNOWN = 200_000
 MIX = np.uint64(0x9E3779B97F4A7C15)
 
 
