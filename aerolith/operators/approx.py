@@ -20,13 +20,12 @@ def route_code(origin: str = "OriginAirportID", dest: str = "DestAirportID") ->
 
 
 def approx_distinct_routes_by_carrier(flights: DataFrame, rsd: float = 0.01) -> DataFrame:
-    """Estimated number of distinct routes per carrier (relative standard deviation ``rsd``)."""
+    """Estimated number of distinct routes per carrier (relative standard deviation ``rsd``).
+
+    Flights without one of their airports have no route; a carrier with only such flights has 0.
+    """
     return (
-        flights.where(
-            F.col("Operating_Airline").isNotNull()
-            & F.col("OriginAirportID").isNotNull()
-            & F.col("DestAirportID").isNotNull()
-        )
+        flights.where(F.col("Operating_Airline").isNotNull())
         .groupBy("Operating_Airline")
         .agg(F.approx_count_distinct(route_code(), rsd).alias("routes_estimate"))
     )

@@ -66,7 +66,7 @@ def delay_report(facts: DataFrame) -> DataFrame:
 
     Grouping sets compute the distance series and the hour series in a
     single aggregation; ``grouping_id`` tells the series apart, so a NULL key
-    stays a real group of its series.
+    stays a real group of its series. Rows come by series and ascending key, NULL last.
     """
     rows = any_value_filter(facts).select(
         "Distance", departure_hour("DepTime").alias("DepTimeHour"), *DELAY_COLUMNS
@@ -80,7 +80,7 @@ def delay_report(facts: DataFrame) -> DataFrame:
         F.when(F.col("gid") == 1, F.lit("distance")).otherwise(F.lit("hour")).alias("series"),
         F.when(F.col("gid") == 1, F.col("Distance")).otherwise(F.col("DepTimeHour")).alias("key_value"),
         *[f"Avg{c}" for c in DELAY_COLUMNS],
-    )
+    ).orderBy("series", F.asc_nulls_last("key_value"))
 
 
 def delay_share_by_cause(flights: DataFrame) -> DataFrame:

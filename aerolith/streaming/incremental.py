@@ -192,12 +192,14 @@ def ingest_stream(
     """Load each arriving eligible file into the fact table exactly once.
 
     A batch's rows go to the fact partition of its batch id, replaced whole
-    if the batch is retried.
+    if the batch is retried. Only files that ``listing`` shows to be unfit are left out: one that
+    arrives before the listing has it is loaded, since the stream reads each file once.
     """
-    eligible = eligible_flight_files(listing).select(F.col("file_path").alias(SOURCE_COLUMN))
+    eligible = eligible_flight_files(listing).select("file_path")
+    unfit = listing.join(eligible, "file_path", "left_anti").select(F.col("file_path").alias(SOURCE_COLUMN))
 
     def handle(batch: DataFrame, batch_id: int) -> None:
-        lines = batch.join(eligible, SOURCE_COLUMN, "left_semi")
+        lines = batch.join(unfit, SOURCE_COLUMN, "left_anti")
         _write_batch(clean_flights(lines), facts_path, batch_id)
 
     return _run(stream, checkpoint, handle, **kw)

@@ -161,8 +161,7 @@ def test_approximations_hold_their_bounds(spark, small_dir):
     flights = cleaning.clean_flights(spark, small_dir)
     exact = {
         r.Operating_Airline: r.n
-        for r in flights.where("OriginAirportID IS NOT NULL AND DestAirportID IS NOT NULL")
-        .groupBy("Operating_Airline").agg(F.countDistinct("OriginAirportID", "DestAirportID").alias("n"))
+        for r in flights.groupBy("Operating_Airline").agg(F.countDistinct("OriginAirportID", "DestAirportID").alias("n"))
         .collect() if r.Operating_Airline is not None
     }
     got = {r.Operating_Airline: r.routes_estimate for r in network.approx_distinct_routes_by_carrier(spark, small_dir).collect()}
