@@ -18,7 +18,7 @@ import pandas as pd
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from aerolith.llm.words import SHINGLE, shingles, word_hashes
+from aerolith.llm.words import SHINGLE, among, shingles, word_hashes
 
 SIMILARITY = 0.8
 RADIUS = 15
@@ -76,7 +76,7 @@ class BenchmarkIndex:
         for n, known in self.known.items():
             grams = shingles(words, n)
             hit = self.likely[n][(grams % np.uint64(TABLE)).astype(np.int64)]
-            hit[hit] = np.isin(grams[hit], known)
+            hit[hit] = among(grams[hit], known)
             if hit.any():
                 held[n] = grams, np.append(0, np.cumsum(hit))
         best: dict[int, tuple[float, int, int]] = {}

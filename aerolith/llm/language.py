@@ -111,9 +111,9 @@ def fit(
         counts = [c for c in map(ngram_counts, rows["text"]) if c is not None]
         if not counts:
             return pd.DataFrame({"lang": [], "n": [], "holding": [], "centroids": []})
-        counts = np.array(counts)
+        counts = np.array(counts, np.float32)
         holding = (counts > 0).sum(axis=0)
-        vectors = np.array([vector(c, np.ones(SIZE)) for c in counts])
+        vectors = np.array([vector(c, np.float32(1)) for c in counts])
         found = cluster(vectors, centroids_per_language)
         return pd.DataFrame(
             {

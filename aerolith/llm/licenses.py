@@ -15,7 +15,7 @@ import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from aerolith.llm.words import WORD, shingles, word_hashes
+from aerolith.llm.words import WORD, among, shingles, word_hashes
 
 #: Public notices by the license they name.
 NOTICES = [
@@ -78,7 +78,7 @@ class NoticeIndex:
         words = word_hashes(text)
         runs = shingles(words, RUN)
         shifts = defaultdict(set)
-        for at in np.flatnonzero(np.isin(runs, self.prints)):
+        for at in np.flatnonzero(among(runs, self.prints)):
             for t, place in self.index[int(runs[at])]:
                 shifts[t].add(int(at) - place)
         found = {}

@@ -29,7 +29,7 @@ from aerolith.llm.words import MIX, mixed, shingles, word_hashes
 SIMILARITY = 0.8
 RECALL = 0.999
 HASHES = 128
-BLOCK_SHINGLES = 1 << 20
+BLOCK_SHINGLES = 1 << 19
 PART = 1 << 14
 
 

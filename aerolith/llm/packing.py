@@ -30,7 +30,7 @@ END_ID = 1
 STEPS = 64
 PATTERN_PIECES = 4
 PER_NUMBERING = 100_000
-MAX_KNOWN = 500_000
+MAX_KNOWN = 250_000
 #: Byte-level vocabularies write bytes without a printable Latin-1 character as the letters from 256 on.
 UNPRINTABLE = [*range(33), *range(127, 161), 173]
 BYTE_LETTERS = {byte: 256 + i for i, byte in enumerate(UNPRINTABLE)}

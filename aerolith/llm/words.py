@@ -39,6 +39,13 @@ def mixed(values: np.ndarray) -> np.ndarray:
     return values ^ (values >> np.uint64(32))
 
 
+def among(values: np.ndarray, known: np.ndarray) -> np.ndarray:
+    """Which of ``values`` are in ``known``, which is sorted."""
+    if not len(known):
+        return np.zeros(len(values), bool)
+    return known[np.minimum(np.searchsorted(known, values), len(known) - 1)] == values
+
+
 def shingles(words: np.ndarray, n: int = SHINGLE) -> np.ndarray:
     """A hash for each run of ``n`` words in order; a shorter text is one shingle, an empty one none."""
     n = min(n, len(words))
