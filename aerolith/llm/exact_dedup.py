@@ -12,8 +12,11 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from aerolith.llm.keys import may_have
 from aerolith.llm.storage import stored
 
+BUCKET_BYTES = 64 << 20
+MAX_DEPTH = 12
 UPPER = "ABCDEFGHIJKLMNOPQRSTUVWXYZ"
 
 
@@ -42,22 +45,8 @@ def split_directory(loads: dict[int, int], max_depth: int, capacity: int) -> lis
     return found
 
 
-def mark_copies(
-    docs: DataFrame,
-    id_col: str = "doc_id",
-    text_col: str = "text",
-    bucket_bytes: int = 64 << 20,
-    max_depth: int = 12,
-) -> DataFrame:
-    """Mark each row of ``docs`` with the row that stays of those with its text.
-
-    Texts are equal when identical after lower-casing A-Z; null counts as empty. Of equal texts,
-    the largest id stays (a null id only where no copy has one). Adds ``keep_id``, ``group_size``,
-    ``kept``, ``text_sha256`` and ``keep_rows``: how many rows have both that text and that id, over
-    1 only where a row was delivered repeatedly. All other columns stay, but for clashing names,
-    which are replaced. An empty table gives an empty table.
-    """
-    docs = docs.drop("keep_id", "group_size", "kept", "text_sha256", "keep_rows")
+def copy_index(docs: DataFrame, id_col: str, text_col: str, bucket_bytes: int, max_depth: int) -> DataFrame:
+    """The stored index: for each text that may have copies, its key and digest and the row that stays."""
     text = ascii_lower(F.col(text_col))
     keyed = docs.select(
         F.col(id_col).alias("_id"), text.alias("_text"), F.xxhash64(text).alias("_key")
@@ -76,7 +65,8 @@ def mark_copies(
     bucket = F.size(F.filter(F.lit([last for _, last, _ in buckets]), lambda last: last < prefix))
 
     chains = (
-        keyed.join(repeated.select("_key"), "_key", "left_semi")
+        may_have(keyed, repeated, "_key")
+        .join(repeated.select("_key"), "_key", "left_semi")
         .groupBy("_key", "_text", "_id")
         .agg(F.count(F.lit(1)).alias("n"))
         .groupBy("_key", "_text")
@@ -90,12 +80,31 @@ def mark_copies(
             "group_size",
         )
     )
-    index = stored(
+    return stored(
         chains.repartition(len(buckets), "bucket").sortWithinPartitions("bucket", "_key"),
         "copy-index",
         partition_by="bucket" if len(buckets) > 1 else None,
     ).drop("bucket")
 
+
+def mark_copies(
+    docs: DataFrame,
+    id_col: str = "doc_id",
+    text_col: str = "text",
+    bucket_bytes: int = BUCKET_BYTES,
+    max_depth: int = MAX_DEPTH,
+) -> DataFrame:
+    """Mark each row of ``docs`` with the row that stays of those with its text.
+
+    Texts are equal when identical after lower-casing A-Z; null counts as empty. Of equal texts,
+    the largest id stays (a null id only where no copy has one). Adds ``keep_id``, ``group_size``,
+    ``kept``, ``text_sha256`` and ``keep_rows``: how many rows have both that text and that id, over
+    1 only where a row was delivered repeatedly. All other columns stay, but for clashing names,
+    which are replaced. An empty table gives an empty table.
+    """
+    docs = docs.drop("keep_id", "group_size", "kept", "text_sha256", "keep_rows")
+    text = ascii_lower(F.col(text_col))
+    index = copy_index(docs, id_col, text_col, bucket_bytes, max_depth)
     return (
         docs.withColumns({"_key": F.xxhash64(text), "text_sha256": F.sha2(text, 256)})
         .join(index, ["_key", "text_sha256"], "left")
@@ -112,8 +121,24 @@ def mark_copies(
 
 
 def drop_copies(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
-    """``docs`` with one row for each distinct text, as :func:`mark_copies` picks it."""
-    kept = mark_copies(docs, id_col, text_col).where("kept")
+    """``docs`` with one row for each distinct text: the one that :func:`mark_copies` marks as kept.
+
+    Only rows whose key may be in the index are joined with it; all others stay where they are.
+    """
+    text = ascii_lower(F.col(text_col))
+    index = copy_index(docs, id_col, text_col, BUCKET_BYTES, MAX_DEPTH)
+    keyed = docs.select(F.struct(*docs.columns).alias("_row"), F.xxhash64(text).alias("_key"))
+    alone = may_have(keyed, index, "_key", absent=True)
+    digest = F.sha2(ascii_lower(F.col("_row")[text_col]), 256)
+    staying = stored(
+        may_have(keyed, index, "_key")
+        .withColumn("text_sha256", digest)
+        .join(index, ["_key", "text_sha256"], "left")
+        .where(F.col("group_size").isNull() | F.col("_keep").eqNullSafe(F.col("_row")[id_col]))
+        .select("_row", "text_sha256", F.coalesce("keep_rows", F.lit(1)).alias("keep_rows")),
+        "kept-of-copies",
+    )
     # Repeated deliveries of the same row are few; only they are compared again.
-    again = kept.where("keep_rows > 1").dropDuplicates(["text_sha256"])
-    return kept.where("keep_rows = 1").unionByName(again).select(docs.columns)
+    again = staying.where("keep_rows > 1").dropDuplicates(["text_sha256"])
+    rows = alone.select("_row").union(staying.where("keep_rows = 1").select("_row")).union(again.select("_row"))
+    return rows.select("_row.*")
