@@ -5,6 +5,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from aerolith.schemas import DELAY_COLUMNS
+
 ROUTE_MONTH = ["Year", "Month", "OriginAirportID", "DestAirportID", "UniqueCarrier"]
 
 
@@ -63,3 +65,39 @@ def passengers_per_flight(traffic: DataFrame, flights: DataFrame) -> DataFrame:
         "flights",
         (F.col("passengers") / F.col("flights")).alias("passengers_per_flight"),
     )
+
+
+def passenger_delay_minutes(traffic: DataFrame, flights: DataFrame) -> DataFrame:
+    """Minutes that passengers lost to each delay cause, per month and carrier.
+
+    A route's passengers each lose its average minutes per operated flight. Both sides are
+    aggregated to a row per month, route and carrier before they meet.
+    """
+    keys = ["year", "month", "OriginAirportID", "DestAirportID", "carrier"]
+    passengers = (
+        route_traffic_monthly(traffic)
+        .withColumnsRenamed({"Year": "year", "Month": "month", "UniqueCarrier": "carrier"})
+        .select(*keys, "passengers")
+    )
+    delays = (
+        flights.where(~F.col("Cancelled"))
+        .groupBy(
+            F.year("FlightDate").alias("year"),
+            F.month("FlightDate").alias("month"),
+            "OriginAirportID",
+            "DestAirportID",
+            F.col("Operating_Airline").alias("carrier"),
+        )
+        .agg(*[(F.sum(F.col(c).cast("long")) / F.count(F.lit(1))).alias(c) for c in DELAY_COLUMNS])
+    )
+    return (
+        passengers.join(delays, keys)
+        .groupBy("year", "month", "carrier")
+        .agg(
+            F.sum("passengers").alias("passengers"),
+            *[
+                F.coalesce(F.sum(F.col("passengers") * F.col(c)), F.lit(0.0)).alias(c.replace("Delay", "Minutes"))
+                for c in DELAY_COLUMNS
+            ],
+        )
+    )
