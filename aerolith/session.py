@@ -35,9 +35,9 @@ def build_session(master: str | None = None, app_name: str = "aerolith", **conf:
 def checkpoint_root(spark: SparkSession) -> str:
     """The shared folder named by ``spark.checkpoint.dir``.
 
-    On a cluster this setting names storage every executor can reach. Only
-    when the session leaves it unset (a local run) is a fresh folder made
-    and registered as the checkpoint folder.
+    On a cluster this setting names storage every executor can reach, and
+    leaving it unset is an error. A local run without it gets a fresh folder,
+    registered as the checkpoint folder.
     """
     sc = spark.sparkContext
     current = sc.getCheckpointDir()
@@ -45,6 +45,8 @@ def checkpoint_root(spark: SparkSession) -> str:
         return current
     configured = sc.getConf().get("spark.checkpoint.dir", None)
     if not configured:
+        if not sc.master.startswith("local"):
+            raise ValueError("set spark.checkpoint.dir to a folder that all executors share")
         configured = tempfile.mkdtemp(prefix="aerolith-checkpoint-")
     sc.setCheckpointDir(configured)
     return sc.getCheckpointDir() or configured

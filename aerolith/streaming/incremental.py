@@ -186,14 +186,19 @@ def first_seen(spark: SparkSession, state_path: str) -> DataFrame:
     return spark.read.schema(f"{SEEN_STATE}, batch_id long").parquet(state_path).drop("batch_id")
 
 
+LEDGER = "file_path string, status string, lines bigint, archived_at timestamp"
+
+
 def ingest_stream(
-    stream: DataFrame, listing: DataFrame, facts_path: str, checkpoint: str, **kw
+    stream: DataFrame, listing: DataFrame, facts_path: str, ledger_path: str, checkpoint: str, **kw
 ) -> StreamingQuery:
     """Load each arriving eligible file into the fact table exactly once.
 
     A batch's rows go to the fact partition of its batch id, replaced whole
     if the batch is retried. Only files that ``listing`` shows to be unfit are left out: one that
     arrives before the listing has it is loaded, since the stream reads each file once.
+    After its rows, the batch writes a ledger row per file: a loaded file is ``completed`` and
+    archived, an unfit one is an ``error``.
     """
     eligible = eligible_flight_files(listing).select("file_path")
     unfit = listing.join(eligible, "file_path", "left_anti").select(F.col("file_path").alias(SOURCE_COLUMN))
@@ -201,10 +206,24 @@ def ingest_stream(
     def handle(batch: DataFrame, batch_id: int) -> None:
         lines = batch.join(unfit, SOURCE_COLUMN, "left_anti")
         _write_batch(clean_flights(lines), facts_path, batch_id)
+        files = batch.groupBy(SOURCE_COLUMN).agg(F.count(F.lit(1)).alias("lines"))
+        refused = F.col("refused").isNotNull()
+        ledger = files.join(unfit.distinct().withColumn("refused", F.lit(True)), SOURCE_COLUMN, "left").select(
+            F.col(SOURCE_COLUMN).alias("file_path"),
+            F.when(refused, "error").otherwise("completed").alias("status"),
+            "lines",
+            F.when(~refused, F.current_timestamp()).alias("archived_at"),
+        )
+        _write_batch(ledger, ledger_path, batch_id)
 
     return _run(stream, checkpoint, handle, **kw)
 
 
+def ingested_files(spark: SparkSession, ledger_path: str) -> DataFrame:
+    """The ledger of :func:`ingest_stream`, a row per file."""
+    return spark.read.schema(f"{LEDGER}, batch_id long").parquet(ledger_path).drop("batch_id")
+
+
 def ingested_facts(spark: SparkSession, facts_path: str) -> DataFrame:
     schema = T.StructType([*FACT_SCHEMA.fields, T.StructField("batch_id", T.LongType())])
     return spark.read.schema(schema).parquet(facts_path).select(*FACT_COLUMNS)

@@ -285,17 +285,40 @@ def test_real_folder_listing_and_manifest(spark, scratch):
     assert manifest(listing, scratch, "nothing*").count() == 0
 
 
-def test_stage_archives_writes_lines_and_statuses(spark, small_dir, scratch):
+def test_stage_archives_writes_lines_and_statuses_once(spark, small_dir, scratch):
     from aerolith.plans.archives import stage_archives
     from aerolith.schemas import RAW_SCHEMA
     from aerolith.sources.tables import archive_blobs
 
-    staging = os.path.join(scratch, "staged")
-    status = stage_archives(archive_blobs(spark, small_dir), staging, os.path.join(scratch, "status"))
-    by_path = {r.archive_path: r for r in status.collect()}
+    staging, statuses = os.path.join(scratch, "staged"), os.path.join(scratch, "status")
     members = _python_members(small_dir)
+    expected = set()
     for path, _ in _blobs(small_dir):
-        ok = any(a == path for a, _m in members)
-        assert by_path[path].folder == ("completed" if ok else "error")
-    staged = spark.read.schema(RAW_SCHEMA).parquet(staging)
-    assert staged.count() == sum(n for _h, n in members.values())
+        counts = [n for (a, _m), (_h, n) in members.items() if a == path]
+        status = "completed" if counts else "error"
+        expected.add((path, status, path.rpartition("/")[0] + "/" + status, len(counts), sum(counts)))
+    for _ in range(2):
+        found = stage_archives(archive_blobs(spark, small_dir), staging, statuses).collect()
+        assert len(found) == len(expected) and {tuple(r) for r in found} == expected
+        assert spark.read.schema(RAW_SCHEMA).parquet(staging).count() == sum(n for _h, n in members.values())
+
+
+def test_archives_load_into_the_fact_table_once(spark, small_dir, scratch):
+    from aerolith.operators.cleaning import clean_flights
+    from aerolith.plans.archives import ingest_archives
+    from aerolith.plans.ingest import FlightStore
+    from aerolith.schemas import FACT_COLUMNS
+    from aerolith.sources.archives import unpacked_lines
+    from aerolith.sources.tables import archive_blobs
+
+    blobs, store = archive_blobs(spark, small_dir), FlightStore(spark, scratch)
+    full = [
+        f"{a}!{m}" for (a, m), (header, _n) in _python_members(small_dir).items()
+        if set(FACT_COLUMNS) <= {name.strip(' "') for name in header.split(",")}
+    ]
+    lines = unpacked_lines(blobs)
+    expected = clean_flights(lines.where(lines.src_file.isin(full)))
+    assert ingest_archives(blobs, store).rows.exceptAll(expected).isEmpty()
+    assert store.facts().count() == expected.count() > 0
+    assert ingest_archives(blobs, store).rows.isEmpty()
+    assert {r.status for r in store.ledger().collect()} == {"completed", "error"}
