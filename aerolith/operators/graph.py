@@ -33,7 +33,8 @@ def pagerank(
     """Weighted PageRank; nodes without out-edges spread their rank evenly over all nodes.
 
     Iterates ``r = (1-d)/N + d * (sum r(u) w(u,v)/W(u) + dangling/N)`` until
-    the largest change of any rank is below ``tol``. Ranks add up to 1.
+    the largest change of any rank is below ``tol``; if ``max_rounds`` don't get there, that is an
+    error. Ranks add up to 1.
     """
     spark = edges.sparkSession
     checkpoint_root(spark)
@@ -84,6 +85,8 @@ def pagerank(
         ranks = updated.select("node", "rank")
         if change is None or change < tol:
             break
+    else:
+        raise RuntimeError(f"ranks still change by {change} after {max_rounds} rounds")
     return ranks.select(F.col("node").cast("int").alias("AirportID"), "rank")
 
 

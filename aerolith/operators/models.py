@@ -151,6 +151,10 @@ def delay_profile_points(by_airport: DataFrame) -> DataFrame:
     ).transform(points)
 
 
+#: Lloyd iterations after which clusters that still change are an error.
+MAX_CLUSTER_ROUNDS = 500
+
+
 def cluster_airports(points: DataFrame, k: int = 5, seed: int = 7) -> DataFrame:
     """k-means clusters of airports by delay profile; k shrinks to the number of distinct points.
 
@@ -161,7 +165,9 @@ def cluster_airports(points: DataFrame, k: int = 5, seed: int = 7) -> DataFrame:
     k = max(1, min(k, distinct))
     if k == 1:
         return points.select(F.col("OriginAirportID").cast("int"), F.lit(0).alias("cluster"))
-    model = KMeans(k=k, seed=seed, maxIter=500, tol=0.0, initMode="k-means||").fit(points)
+    model = KMeans(k=k, seed=seed, maxIter=MAX_CLUSTER_ROUNDS, tol=0.0, initMode="k-means||").fit(points)
+    if model.summary.numIter >= MAX_CLUSTER_ROUNDS:
+        raise RuntimeError(f"clusters still change after {MAX_CLUSTER_ROUNDS} rounds")
     return model.transform(points).select(
         F.col("OriginAirportID").cast("int"), F.col("prediction").cast("int").alias("cluster")
     )
