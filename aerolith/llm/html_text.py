@@ -30,8 +30,12 @@ INLINE = frozenset(
 )
 VOID = frozenset("area base br col embed hr img input link meta param source track wbr".split())
 #: Elements whose text is never part of an article.
-OUTSIDE = frozenset("head nav footer aside form button select menu dialog".split())
-#: Words in a class, id or role that mark such an element.
+OUTSIDE = frozenset("head nav footer aside button select menu dialog".split())
+#: Elements that stand for the page or its article; how their classes name its layout says nothing about the text.
+PAGE_PARTS = frozenset("html body main article".split())
+#: Names of layouts, as in "has-sidebar" or "content-sidebar-wrap"; they say what else is on the page.
+LAYOUT = re.compile(r"(?:has|with|without|no)[-_].*|(?:content|main|page|site)[-_].*(?:wrap|wrapper|container|layout)")
+#: Words in a class, id or role that mark an element as outside, up to an article inside it.
 OUTSIDE_HINTS = frozenset(
     "ad ads advert adverts advertisement advertising sponsor sponsored promo promotion banner sidebar menu nav navbar "
     "navigation breadcrumb breadcrumbs footer cookie cookies consent gdpr notice popup modal dialog comment comments "
@@ -52,19 +56,30 @@ STOPPED = 0.15
 
 @dataclass
 class Block:
-    """A block's text, the length of its links, the number of its article or 0, and its label."""
+    """A block's text, the length of its links, the number of its article or 0, the marks around that, and its label."""
 
     text: str
     linked: int
     article: int
+    marks: int = 0
     good: bool | None = None
 
 
+def marked(tag: str, attributes: str, in_article: bool) -> bool:
+    """Whether an element's class, id or role tells that it holds something else than the article."""
+    if tag in PAGE_PARTS:
+        return False
+    names = [n for h in HINTS.findall(attributes) for n in "".join(h).lower().split() if not LAYOUT.fullmatch(n)]
+    words = {w for n in names for w in re.split(r"[^a-z0-9]+", n)}
+    return bool(words & OUTSIDE_HINTS) or ("header" in words and not in_article)
+
+
 def blocks_of(page: str) -> list[Block]:
     """The blocks of a page in order; those outside any article are labelled at once."""
     found: list[Block] = []
-    # Open elements as (tag, whether outside, number of the article that holds it).
-    stack: list[tuple[str, bool, int]] = [("", False, 0)]
+    # Open elements as (tag, whether outside, number of the article that holds it, marked elements around
+    # that article, marked elements around this one, whether in an element that no article undoes).
+    stack: list[tuple[str, bool, int, int, int, bool]] = [("", False, 0, 0, 0, False)]
     parts: list[str] = []
     linked = articles = links = 0
 
@@ -72,8 +87,8 @@ def blocks_of(page: str) -> list[Block]:
         nonlocal linked
         text = " ".join("".join(parts).split())
         if text:
-            _, outside, article = stack[-1]
-            found.append(Block(text, linked, 0, False) if outside else Block(text, linked, article))
+            _, outside, article, around, _, _ = stack[-1]
+            found.append(Block(text, linked, 0, 0, False) if outside else Block(text, linked, article, around))
         parts.clear()
         linked = 0
 
@@ -109,15 +124,19 @@ def blocks_of(page: str) -> list[Block]:
             depth = next((i for i in range(len(stack) - 1, 0, -1) if stack[i][0] not in INLINE), 0)
             if depth and (stack[depth][0] == "p" or stack[depth][0] == tag == "li"):
                 del stack[depth:]  # these end where the next block begins
-        _, outside, article = stack[-1]
-        hints = {w for h in HINTS.findall(m[4]) for w in re.split(r"[^a-z0-9]+", "".join(h).lower())} if m[4] else set()
+        _, outside, article, around, marks, closed = stack[-1]
+        closed = closed or tag in OUTSIDE or (tag == "header" and not article)
         if tag in ("article", "main"):
             articles += 1
             article = articles
-        outside = outside or tag in OUTSIDE or bool(hints & OUTSIDE_HINTS)
-        outside = outside or (not article and (tag == "header" or "header" in hints))
+            marks = 0 if tag == "main" else marks
+            outside, around = False, marks
+        elif tag == "form" or (m[4] and marked(tag, m[4], bool(article))):
+            outside = True
+            marks += 1
+        outside = outside or closed
         if len(stack) < 1000:
-            stack.append((tag, outside, article))
+            stack.append((tag, outside, article, around, marks, closed))
     add(page[at:])
     close()
     return found
@@ -140,6 +159,12 @@ def main_text(page: str | None) -> str:
     for block in blocks:
         if block.good is None:
             block.good = decide(block)
+    # Comments and teasers may be articles too; they have more marked elements around them than the page's own.
+    own = [b for b in blocks if b.article and b.good is not False]
+    fewest = min((b.marks for b in [b for b in own if b.good] or own), default=0)
+    for block in own:
+        if block.marks > fewest:
+            block.good, block.article = False, 0
     decided = [b.good for b in blocks]
     nearest: list[tuple[int, bool | None]] = [(len(blocks), None)] * len(blocks)
     for order in (range(len(blocks)), range(len(blocks) - 1, -1, -1)):

@@ -21,6 +21,20 @@ def test_pages_without_article_markup():
     assert main_text("<p>a < b</p") == "" and main_text(None) == "" and main_text("<article>Short.") == "Short."
 
 
+def test_layout_names_do_not_hide_the_article():
+    article = f"<article><p>{LONG}</p></article>"
+    for page in (
+        f'<body class="has-sidebar cookies related">{article}<div class="sidebar">{LONG}</div>',
+        f'<div class="content-sidebar-wrap"><p>{LONG}</p></div>',
+        f'<div class="sidebar related">{article}</div>',
+        f'<main class="comments-open"><div id="sidebar-left">{article}</div></main>',
+        f'<form id="page">{article}</form>',
+        f'<article class="post related">{LONG}</article><div id="comments"><article>{LONG}</article></div>',
+        f'<div class="sidebar">{article}<div id="comments"><article>{LONG}</article></div></div>',
+    ):
+        assert main_text(page) == LONG, page
+
+
 def test_rows(spark):
     pages = spark.createDataFrame([(1, None, "x"), (2, PAGE, "x"), (2, PAGE, "x")], "page_id long, html string, text string")
     rows = extract(pages).collect()
