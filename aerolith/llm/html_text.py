@@ -2,9 +2,9 @@
 
 A page is cut into blocks at its block-level tags. The first pass decides blocks by what holds them
 (menus, footers, adverts and the like are marked as such), by the share of their text in links, by
-their length and by how many of their words are stop words. Short blocks stay undecided; in the second
-pass they take the label of the nearest decided block, since a heading belongs to its paragraph and a
-menu entry to its menu.
+their length and, if the page is in a known language, by how many of their words are stop words. Short
+blocks stay undecided; in the second pass they take the label of the nearest decided block, since a
+heading belongs to its paragraph and a menu entry to its menu.
 """
 
 from __future__ import annotations
@@ -42,16 +42,25 @@ OUTSIDE_HINTS = frozenset(
     "disqus related share sharing social newsletter subscribe login signup search pager pagination complementary "
     "contentinfo masthead toolbar".split()
 )
-#: Frequent function words of English, German, French and Spanish.
+#: Frequent function words of English, German, French, Spanish, Italian, Portuguese, Dutch, Swedish, Danish,
+#: Polish, Czech, Russian, Ukrainian, Turkish, Indonesian and Greek.
 STOP_WORDS = frozenset(
     "a an and are as at be by for from has have he in is it not of on or that the this to was were which with "
     "aber als auch auf aus bei das dem den der des die ein eine er es für ich im ist mit nicht sich sie und von war zu "
     "au aux avec ce dans de des du elle en est et il la le les mais ne pas plus pour que qui se son sur un une "
-    "al como con del el ella ha las lo los más no o para pero por se sin su una y".split()
+    "al como con del el ella ha las lo los más no o para pero por se sin su una y "
+    "che di gli i nel nella non alla della delle sono è anche ao as com da do dos em foi não na nos os ou pela são um uma "
+    "een en het ik maar met niet ook op te van voor wordt zijn att av den det en ett för och om på som var är af at de er "
+    "og til ikke a ale co do i jak jest na nie od po się to w z za že ale je jako k s se v ve "
+    "а без бы в во для до его из и как к на не но о он она от по с со так то у что это й на та що я є "
+    "ama bir bu çok da daha değil gibi için ile kadar ne olan olarak ve dan dengan di ini itu untuk yang "
+    "από για δεν η και με να ο οι που σε στην στο τα την της το του των".split()
 )
 SHORT = 70
 LINKED = 0.5
 STOPPED = 0.15
+#: Characters of scripts that write without spaces; one says about as much as three letters.
+DENSE = re.compile(r"[\u0e00-\u0eff\u1000-\u109f\u1780-\u17ff\u3040-\u30ff\u3400-\u9fff\uac00-\ud7af\U00020000-\U0003ffff]")
 
 
 @dataclass
@@ -142,23 +151,41 @@ def blocks_of(page: str) -> list[Block]:
     return found
 
 
-def decide(block: Block) -> bool | None:
-    """The first pass: whether a block is main text, or None for a short one."""
-    if block.linked > LINKED * len(block.text):
-        return False
-    if len(block.text) < SHORT:
-        return None
-    words = WORD.findall(block.text.lower())
-    # Lists, tables and noisy text have few stop words, so an article's own blocks need none.
-    return bool(block.article) or sum(w in STOP_WORDS for w in words) >= STOPPED * max(len(words), 1)
+def length(text: str) -> int:
+    """Characters of ``text``, those of dense scripts counted threefold."""
+    return len(text) if text.isascii() else len(text) + 2 * len(DENSE.findall(text))
+
+
+def has_stop_words(text: str) -> bool:
+    """Whether enough of the words are known function words."""
+    words = WORD.findall(text.lower())
+    return sum(w in STOP_WORDS for w in words) >= STOPPED * max(len(words), 1)
+
+
+def decide(blocks: list[Block]) -> None:
+    """The first pass: label blocks as main text or not, and leave short ones open."""
+    free: list[tuple[Block, int, bool]] = []
+    for block in blocks:
+        if block.good is not None:
+            continue
+        if block.linked > LINKED * len(block.text):
+            block.good = False
+        elif (size := length(block.text)) >= SHORT:
+            # Lists, tables and noisy text have few stop words, so an article's own blocks need none.
+            if block.article:
+                block.good = True
+            else:
+                free.append((block, size, has_stop_words(block.text)))
+    # Where most of the text has too few, its language is not among the known ones, and length and links decide.
+    known = 2 * sum(size for _, size, stopped in free if stopped) >= sum(size for _, size, _ in free)
+    for block, _, stopped in free:
+        block.good = stopped or not known
 
 
 def main_text(page: str | None) -> str:
     """The text of the blocks labelled as main text, joined by single spaces."""
     blocks = blocks_of(page or "")
-    for block in blocks:
-        if block.good is None:
-            block.good = decide(block)
+    decide(blocks)
     # Comments and teasers may be articles too; they have more marked elements around them than the page's own.
     own = [b for b in blocks if b.article and b.good is not False]
     fewest = min((b.marks for b in [b for b in own if b.good] or own), default=0)

@@ -35,6 +35,17 @@ def test_layout_names_do_not_hide_the_article():
         assert main_text(page) == LONG, page
 
 
+def test_languages_without_article_markup():
+    for text in (
+        "Rzeka płynie przez miasto aż do morza, a ludzie, którzy nad nią mieszkają, znają wszystkie jej nastroje.",
+        "Река течёт через город к морю, и люди, живущие на её берегах, хорошо знают все её настроения и привычки.",
+        "Nehir şehrin içinden geçip denize akar, kıyısında yaşayan insanlar onun bütün hallerini yakından tanır.",
+        "Joki virtaa kaupungin läpi mereen, ja sen rannalla asuvat ihmiset tuntevat hyvin kaikki sen mielialat.",
+        "这条河穿过小镇流向大海，住在河边的人们熟悉它的每一种脾气，也知道什么时候可以下水捕鱼。",
+    ):
+        assert main_text(f"<div><a href=x>Home</a></div><div><p>{text}</p><p>{text}</p></div>") == f"{text} {text}"
+
+
 def test_rows(spark):
     pages = spark.createDataFrame([(1, None, "x"), (2, PAGE, "x"), (2, PAGE, "x")], "page_id long, html string, text string")
     rows = extract(pages).collect()
