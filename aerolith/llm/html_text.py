@@ -11,6 +11,7 @@ from __future__ import annotations
 
 import html
 import re
+from collections import Counter
 from dataclasses import dataclass
 
 import pandas as pd
@@ -29,6 +30,15 @@ INLINE = frozenset(
     "strong sub sup time tt u var wbr".split()
 )
 VOID = frozenset("area base br col embed hr img input link meta param source track wbr".split())
+#: Open elements that end where another begins, by the tag of the new one.
+ENDED_BY = {
+    "li": ("li",),
+    "dt": ("dt", "dd"),
+    "dd": ("dt", "dd"),
+    "td": ("td", "th"),
+    "th": ("td", "th"),
+    "tr": ("td", "th", "tr"),
+} | dict.fromkeys(("thead", "tbody", "tfoot"), ("td", "th", "tr", "thead", "tbody", "tfoot"))
 #: Elements whose text is never part of an article.
 OUTSIDE = frozenset("head nav footer aside button select menu dialog".split())
 #: Elements that stand for the page or its article; how their classes name its layout says nothing about the text.
@@ -89,9 +99,17 @@ def blocks_of(page: str) -> list[Block]:
     # Open elements as (tag, whether outside, number of the article that holds it, marked elements around
     # that article, marked elements around this one, whether in an element that no article undoes).
     stack: list[tuple[str, bool, int, int, int, bool]] = [("", False, 0, 0, 0, False)]
+    opened: Counter[str] = Counter()  # open elements by tag, so that only tags with one are looked for
+    holders = [0]  # places of the block-level elements in the stack
     parts: list[str] = []
     linked = articles = links = 0
 
+    def leave(depth: int) -> None:
+        while len(stack) > depth:
+            opened[stack.pop()[0]] -= 1
+        while holders[-1] >= depth:
+            holders.pop()
+
     def close() -> None:
         nonlocal linked
         text = " ".join("".join(parts).split())
@@ -124,15 +142,13 @@ def blocks_of(page: str) -> list[Block]:
         if tag in VOID:
             continue
         if m[2]:
-            depth = next((i for i in range(len(stack) - 1, 0, -1) if stack[i][0] == tag), 0)
-            if depth:
-                del stack[depth:]
+            if opened[tag]:
+                leave(next(i for i in range(len(stack) - 1, 0, -1) if stack[i][0] == tag))
             continue
         if tag not in INLINE:
             links = 0
-            depth = next((i for i in range(len(stack) - 1, 0, -1) if stack[i][0] not in INLINE), 0)
-            if depth and (stack[depth][0] == "p" or stack[depth][0] == tag == "li"):
-                del stack[depth:]  # these end where the next block begins
+            while stack[holders[-1]][0] == "p" or stack[holders[-1]][0] in ENDED_BY.get(tag, ()):
+                leave(holders[-1])
         _, outside, article, around, marks, closed = stack[-1]
         closed = closed or tag in OUTSIDE or (tag == "header" and not article)
         if tag in ("article", "main"):
@@ -144,8 +160,10 @@ def blocks_of(page: str) -> list[Block]:
             outside = True
             marks += 1
         outside = outside or closed
-        if len(stack) < 1000:
-            stack.append((tag, outside, article, around, marks, closed))
+        if tag not in INLINE:
+            holders.append(len(stack))
+        opened[tag] += 1
+        stack.append((tag, outside, article, around, marks, closed))
     add(page[at:])
     close()
     return found

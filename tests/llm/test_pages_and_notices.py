@@ -46,6 +46,13 @@ def test_languages_without_article_markup():
         assert main_text(f"<div><a href=x>Home</a></div><div><p>{text}</p><p>{text}</p></div>") == f"{text} {text}"
 
 
+def test_many_unclosed_elements():
+    for tag in ("<td>", "<font>", "<b>", "<div>"):
+        page = f"<article>{tag * 3000}<p>{LONG}</p><div class=comments>{LONG}</div><p>{LONG}</p><footer>{LONG}</footer>"
+        assert main_text(page) == f"{LONG} {LONG}", tag
+    assert main_text(f"<article><table><tr><td class=ad>{LONG}<td>{LONG}</table>") == LONG
+
+
 def test_rows(spark):
     pages = spark.createDataFrame([(1, None, "x"), (2, PAGE, "x"), (2, PAGE, "x")], "page_id long, html string, text string")
     rows = extract(pages).collect()
