@@ -1,14 +1,19 @@
-"""Finding license notices in documents.
+"""Finding license texts and notices in documents.
 
 Templates of notices are fingerprinted: of the hashes of their three-word runs, the least in each small
 window goes into an inverted index. A document's runs are looked up there, and hits that lie at about
 the same distance from their template's start are one candidate. A banded alignment of the template's
 words with the document's then tells how much of the notice is there, and where it begins and ends.
+
+Whole license texts are found by longer runs, and what a document shares with one is the longest chain of
+three-word runs that both have in the same order. Of findings that overlap, the one with most words stays.
 """
 
 from __future__ import annotations
 
+from bisect import bisect_left
 from collections import defaultdict
+from pathlib import Path
 
 import numpy as np
 import pandas as pd
@@ -20,14 +25,30 @@ from aerolith.llm.words import WORD, among, shingles, word_hashes
 #: Public notices by the license they name.
 NOTICES = [
     ("Apache-2.0", "Licensed under the Apache License, Version 2.0"),
-    ("BSD", "Redistribution and use in source and binary forms, with or without modification, are permitted"),
     ("CC-BY-NC-4.0", "Licensed under CC BY-NC 4.0"),
     ("CC-BY-SA-4.0", "This work is licensed under a Creative Commons Attribution-ShareAlike 4.0 International License"),
     ("GPL-3.0", "This work is licensed under the GNU General Public License, version 3"),
     ("MIT", "Released under the MIT License"),
-    ("MIT", "Permission is hereby granted, free of charge, to any person obtaining a copy of this software"),
     ("MPL-2.0", "This Source Code Form is subject to the terms of the Mozilla Public License, v. 2.0"),
 ]
+#: Full texts, one file per license.
+TEXTS = Path(__file__).with_name("license_texts")
+#: GNU licenses share most of their words, so their texts count only with the title.
+TITLES = {
+    "GPL-1.0": "GNU General Public License Version 1",
+    "GPL-2.0": "GNU General Public License Version 2",
+    "GPL-3.0": "GNU General Public License Version 3",
+    "LGPL-2.0": "GNU Library General Public License Version 2",
+    "LGPL-2.1": "GNU Lesser General Public License Version 2.1",
+    "LGPL-3.0": "GNU Lesser General Public License Version 3",
+    "GFDL-1.2": "GNU Free Documentation License Version 1.2",
+    "GFDL-1.3": "GNU Free Documentation License Version 1.3",
+}
+#: A part of a text counts from so many words, about a sentence.
+LEAST_WORDS = 12
+TEXT_RUN = 6
+#: Words between two runs of a text from which they are two findings.
+GAP = 60
 RUN = 3
 WINDOW = 2
 BAND = 4
@@ -60,11 +81,92 @@ def align(template: np.ndarray, words: np.ndarray, shift: int, band: int = BAND)
     return count, int(best[-1] & ((1 << 40) - 1)), end
 
 
+def holds(words: np.ndarray, phrase: np.ndarray) -> bool:
+    """Whether the phrase is among the words, without a gap."""
+    if len(words) < len(phrase):
+        return False
+    return bool((np.lib.stride_tricks.sliding_window_view(words, len(phrase)) == phrase).all(axis=1).any())
+
+
+def common_runs(places: dict[int, list[int]], runs: np.ndarray) -> list[tuple[int, int]]:
+    """The longest chain of runs that follow each other in both texts, as (place in ``runs``, place in template)."""
+    ends: list[int] = []  # least last place in the template of a chain of each length
+    tops: list[int] = []
+    steps: list[tuple[int, int, int]] = []
+    for at, run in enumerate(runs.tolist()):
+        for place in places.get(run, ()):  # from the last, so that a run is used once
+            k = bisect_left(ends, place)
+            steps.append((at, place, tops[k - 1] if k else -1))
+            ends[k : k + 1], tops[k : k + 1] = [place], [len(steps) - 1]
+    chain, i = [], tops[-1] if tops else -1
+    while i >= 0:
+        at, place, i = steps[i]
+        chain.append((at, place))
+    return chain[::-1]
+
+
+class TextIndex:
+    """License texts as word hashes, with the places of their runs."""
+
+    def __init__(self, texts: list[tuple[str, str]]):
+        self.texts, self.index = [], defaultdict(list)
+        for t, (name, text) in enumerate(texts):
+            words = word_hashes(text)
+            places = defaultdict(list)
+            for place, run in reversed(list(enumerate(shingles(words, RUN).tolist()))):
+                places[run].append(place)
+            self.texts.append((name, len(words), dict(places), word_hashes(TITLES.get(name))))
+            runs, first, count = np.unique(shingles(words, TEXT_RUN), return_index=True, return_counts=True)
+            for run, place in zip(runs[count == 1].tolist(), first[count == 1].tolist()):
+                self.index[run].append((t, place))
+        self.prints = np.array(sorted(self.index), np.uint64)
+
+    def search(self, words: np.ndarray) -> list[tuple[int, str, float, int, int]]:
+        """Each text or part of one: words matched, license, share of the text, first word and the one after the last."""
+        runs = shingles(words, TEXT_RUN)
+        hits = defaultdict(list)
+        for at in np.flatnonzero(among(runs, self.prints)).tolist():
+            for t, place in self.index[int(runs[at])]:
+                hits[t].append((at, place))
+        found = []
+        for t, seeds in hits.items():
+            name, size, places, title = self.texts[t]
+            # A text begins anew after a long gap, or where its places jump back.
+            cuts = [i for i, ((a, x), (b, y)) in enumerate(zip(seeds, seeds[1:]), 1) if b - a > GAP or y < x - size // 2]
+            for i, j in zip([0, *cuts], [*cuts, len(seeds)]):
+                low = max(seeds[i][0] - GAP, seeds[i - 1][0] + TEXT_RUN if i else 0)
+                high = min(seeds[j - 1][0] + TEXT_RUN + GAP, seeds[j][0] if j < len(seeds) else len(words))
+                part = words[low:high]
+                chain = common_runs(places, shingles(part, RUN)) if len(part) >= RUN else []
+                count = len({place + k for _, place in chain for k in range(RUN)})
+                if count >= LEAST_WORDS and (not len(title) or holds(part, title)):
+                    found.append((count, name, count / size, low + chain[0][0], low + chain[-1][0] + RUN))
+        return found
+
+
+def license_texts() -> list[tuple[str, str]]:
+    """The stored license texts with their names."""
+    return [(p.stem, p.read_text("utf-8")) for p in sorted(TEXTS.glob("*.txt"))]
+
+
+def best_apart(found: list[tuple[int, str, float, int, int]]) -> list[tuple[int, str, float, int, int]]:
+    """Findings in order of place; of those that overlap, the one with most words.
+
+    Among equals the most complete stays. A mere part that several texts share is taken for the longest of
+    them, since the shorter ones (MIT-0, 0BSD) are the rarer variants.
+    """
+    kept: list[tuple[int, str, float, int, int]] = []
+    for one in sorted(found, key=lambda x: (-x[0], -x[2] if x[2] >= COVERAGE else x[2], x[3], x[1])):
+        if all(one[4] <= k[3] or one[3] >= k[4] for k in kept):
+            kept.append(one)
+    return sorted(kept, key=lambda x: x[3])
+
+
 class NoticeIndex:
     """Templates as word hashes, and their fingerprints with the places they come from."""
 
-    def __init__(self, notices: list[tuple[str, str]], coverage: float = COVERAGE):
-        self.coverage = coverage
+    def __init__(self, notices: list[tuple[str, str]], texts: list[tuple[str, str]] = (), coverage: float = COVERAGE):
+        self.coverage, self.texts = coverage, TextIndex(texts)
         self.templates = [(name, word_hashes(text)) for name, text in notices]
         self.index = defaultdict(list)
         for t, (_, words) in enumerate(self.templates):
@@ -81,7 +183,7 @@ class NoticeIndex:
         for at in np.flatnonzero(among(runs, self.prints)):
             for t, place in self.index[int(runs[at])]:
                 shifts[t].add(int(at) - place)
-        found = {}
+        found = self.texts.search(words)
         for t, candidates in shifts.items():
             name, template = self.templates[t]
             last = None
@@ -91,24 +193,25 @@ class NoticeIndex:
                 last = shift
                 count, first, end = align(template, words, shift)
                 share = count / len(template)
-                if share >= self.coverage and share > found.get((name, first), (0, 0))[0]:
-                    found[name, first] = share, end
+                if share >= self.coverage:
+                    found.append((count, name, share, first, end))
         if not found:
             return []
         # Lower case may change a text's length, so places come from the same text as the words.
         spans = [m.span() for m in WORD.finditer(text.lower())]
-        return [(name, share, spans[a][0], spans[b - 1][1]) for (name, a), (share, b) in sorted(found.items())]
+        return [(name, share, spans[a][0], spans[b - 1][1]) for _, name, share, a, b in best_apart(found)]
 
 
 def find_notices(
     docs: DataFrame, notices: list[tuple[str, str]] = NOTICES, id_col: str = "doc_id", text_col: str = "text"
 ) -> DataFrame:
-    """One row for each license notice in each document: ``license``, ``coverage``, ``begin``, ``end``.
+    """One row for each license text or notice in each document: ``license``, ``coverage``, ``begin``, ``end``.
 
-    A notice counts if at least ``COVERAGE`` of its words are there in order. Places are characters
+    A notice counts if at least ``COVERAGE`` of its words are there in order, and a license text from
+    ``LEAST_WORDS`` words on, with the share of the whole text as its coverage. Places are characters
     of the text in lower case. Null and empty texts have none; repeated rows are searched each.
     """
-    shared = docs.sparkSession.sparkContext.broadcast(NoticeIndex(notices))
+    shared = docs.sparkSession.sparkContext.broadcast(NoticeIndex(notices, license_texts()))
 
     @F.pandas_udf(FOUND)
     def search(texts: pd.Series) -> pd.Series:

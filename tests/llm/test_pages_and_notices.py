@@ -1,7 +1,7 @@
 """Main text of made-up pages, and license notices in made-up documents."""
 
 from aerolith.llm.html_text import extract, main_text
-from aerolith.llm.licenses import find_notices
+from aerolith.llm.licenses import NOTICES, NoticeIndex, find_notices, license_texts
 
 LONG = "The river runs through the town and on to the sea, and the people who live by it know all of its moods."
 PAGE = f"""<html><head><title>T</title><script>var a = "<p>no</p>";</script></head><body>
@@ -75,3 +75,15 @@ def test_notices(spark):
     first = next(r for r in rows if r.doc_id == 0)
     assert texts[0][first.begin : first.end] == "Released under the MIT License"
     assert find_notices(docs.limit(0)).count() == 0
+
+
+def test_license_texts():
+    index = NoticeIndex(NOTICES, license_texts())
+    for name, text in license_texts():
+        (found,) = index.search(f"{LONG}\n\n{text}\n{LONG}")
+        assert found[0] == name and found[1] > 0.99, (name, found)
+        assert found[3] - found[2] > 0.95 * len(text.strip()), (name, found)
+    mit = dict(license_texts())["MIT"]
+    (part,) = index.search(mit[:150])
+    assert part[0] == "MIT" and part[1] < 0.2
+    assert [f[0] for f in index.search(mit + mit)] == ["MIT", "MIT"]
