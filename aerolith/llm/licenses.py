@@ -1,9 +1,8 @@
 """Finding license texts and notices in documents.
 
-Templates of notices are fingerprinted: of the hashes of their three-word runs, the least in each small
-window goes into an inverted index. A document's runs are looked up there, and hits that lie at about
-the same distance from their template's start are one candidate. A banded alignment of the template's
-words with the document's then tells how much of the notice is there, and where it begins and ends.
+In each notice, the words that name the license and its version must be in the document without a gap, so
+that licenses with similar notices are kept apart. A banded alignment of the notice's other words with those
+around tells how much of it is there, and where it begins and ends.
 
 Whole license texts are found by longer runs, and what a document shares with one is the longest chain of
 three-word runs that both have in the same order. Of findings that overlap, the one with most words stays.
@@ -22,15 +21,91 @@ from pyspark.sql import functions as F
 
 from aerolith.llm.words import WORD, among, shingles, word_hashes
 
-#: Public notices by the license they name.
-NOTICES = [
-    ("Apache-2.0", "Licensed under the Apache License, Version 2.0"),
-    ("CC-BY-NC-4.0", "Licensed under CC BY-NC 4.0"),
-    ("CC-BY-SA-4.0", "This work is licensed under a Creative Commons Attribution-ShareAlike 4.0 International License"),
-    ("GPL-3.0", "This work is licensed under the GNU General Public License, version 3"),
-    ("MIT", "Released under the MIT License"),
-    ("MPL-2.0", "This Source Code Form is subject to the terms of the Mozilla Public License, v. 2.0"),
+#: How notices begin.
+OPENINGS = (
+    "Licensed under",
+    "Licensed under the",
+    "Licensed under the terms of the",
+    "Released under the",
+    "Distributed under the",
+    "This work is licensed under",
+    "This work is licensed under the",
+)
+#: What licenses are called in notices; {v} stands for each version.
+NAMES = [
+    ("MIT", "", ("MIT License",)),
+    ("ISC", "", ("ISC License",)),
+    ("Zlib", "", ("zlib License",)),
+    ("Unlicense", "", ("Unlicense",)),
+    ("BSD-2-Clause", "", ("BSD 2-Clause License", "2-Clause BSD License", "Simplified BSD License")),
+    ("BSD-3-Clause", "", ("BSD 3-Clause License", "3-Clause BSD License", "New BSD License", "Modified BSD License")),
+    ("BSD", "", ("BSD License",)),
+    ("Apache-{v}", "1.1 2.0", ("Apache License, Version {v}", "Apache License {v}", "Apache {v} License")),
+    ("BSL-{v}", "1.0", ("Boost Software License, Version {v}", "Boost Software License {v}")),
+    ("MPL-{v}", "1.0 1.1 2.0", ("Mozilla Public License, v. {v}", "Mozilla Public License, version {v}", "Mozilla Public License {v}")),
+    ("EPL-{v}", "1.0 2.0", ("Eclipse Public License, v. {v}", "Eclipse Public License, version {v}", "Eclipse Public License {v}")),
+    ("CC0-{v}", "1.0", ("CC0 {v}", "Creative Commons Zero {v}", "Creative Commons CC0 {v}")),
 ]
+GNU = [
+    ("GPL", "1 2 3", "GNU General Public License", "GPL"),
+    ("LGPL", "2.1 3", "GNU Lesser General Public License", "LGPL"),
+    ("LGPL", "2", "GNU Library General Public License", "LGPL"),
+    ("AGPL", "3", "GNU Affero General Public License", "AGPL"),
+    ("GFDL", "1.1 1.2 1.3", "GNU Free Documentation License", "GFDL"),
+]
+CREATIVE_COMMONS = {
+    "BY": "Attribution",
+    "BY-SA": "Attribution-ShareAlike",
+    "BY-ND": "Attribution-NoDerivatives",
+    "BY-NC": "Attribution-NonCommercial",
+    "BY-NC-SA": "Attribution-NonCommercial-ShareAlike",
+    "BY-NC-ND": "Attribution-NonCommercial-NoDerivatives",
+}
+
+
+def public_notices() -> list[tuple[str, str]]:
+    """Standard notices by the license they name; the words in brackets tell it from others."""
+    names = [(n.format(v=v), x.format(v=v)) for n, versions, forms in NAMES for v in versions.split() or [""] for x in forms]
+    headers = [
+        (
+            "Apache-2.0",
+            "Licensed under the [Apache License, Version 2.0] (the License); you may not use this file except in "
+            "compliance with the License. You may obtain a copy of the License at "
+            "http://www.apache.org/licenses/LICENSE-2.0 Unless required by applicable law or agreed to in writing, "
+            "software distributed under the License is distributed on an AS IS BASIS, WITHOUT WARRANTIES OR CONDITIONS "
+            "OF ANY KIND, either express or implied. See the License for the specific language governing permissions "
+            "and limitations under the License.",
+        ),
+        ("MPL-2.0", "This Source Code Form is subject to the terms of the [Mozilla Public License, v. 2.0]"),
+        (
+            "MPL-2.0",
+            "This Source Code Form is subject to the terms of the [Mozilla Public License, v. 2.0]. If a copy of the MPL "
+            "was not distributed with this file, You can obtain one at https://mozilla.org/MPL/2.0/.",
+        ),
+        ("Unlicense", "This is [free and unencumbered software] released into the public domain"),
+    ]
+    for short, versions, full, letters in GNU:
+        for v in versions.split():
+            name = f"{short}-{v if '.' in v else v + '.0'}"
+            for form in dict.fromkeys((v, name.split("-")[1])):
+                names += [(name, f"{full}, version {form}"), (name, f"{full} v{form}"), (name, f"{full} {form}")]
+                names += [(name, f"{letters} version {form}"), (name, f"{letters}v{form}"), (name, f"{letters}-{form}")]
+                names += [(name, f"version {form} of the {full}")]
+            for either in ("either version", "version"):
+                published = f"[{full} as published by the Free Software Foundation, {either} {v}] of the License"
+                headers.append((name, f"you can redistribute it and/or modify it under the terms of the {published}"))
+    for short, full in CREATIVE_COMMONS.items():
+        for v in ("1.0", "2.0", "2.5", "3.0", "4.0"):
+            name = f"CC-{short}-{v}"
+            names += [(name, f"CC {short} {v}"), (name, f"Creative Commons {full} {v}")]
+            for place in ("International", "Unported", "Generic"):
+                text = f"This work is licensed under a [Creative Commons {full} {v}] {place} License"
+                headers.append((name, text))
+    tags = sorted({name for name, _ in [*names, *license_texts()]} - {"BSD"})
+    headers += [(name, f"[SPDX-License-Identifier: {name}]") for name in tags]
+    return headers + [(name, f"{opening} [{text}]") for name, text in names for opening in OPENINGS]
+
+
 #: Full texts, one file per license.
 TEXTS = Path(__file__).with_name("license_texts")
 #: GNU licenses share most of their words, so their texts count only with the title.
@@ -50,20 +125,11 @@ TEXT_RUN = 6
 #: Words between two runs of a text from which they are two findings.
 GAP = 60
 RUN = 3
-WINDOW = 2
 BAND = 4
 COVERAGE = 0.8
 FOUND = "array<struct<license:string,coverage:double,begin:bigint,end:bigint>>"
 
 
-def winnow(hashes: np.ndarray, window: int = WINDOW) -> np.ndarray:
-    """Places of the least hash in each window, the last of equal ones."""
-    if len(hashes) <= window:
-        return np.array([len(hashes) - 1 - int(np.argmin(hashes[::-1]))] if len(hashes) else [], np.int64)
-    rows = np.lib.stride_tricks.sliding_window_view(hashes, window)
-    return np.unique(np.arange(len(rows)) + window - 1 - np.argmin(rows[:, ::-1], axis=1))
-
-
 def align(template: np.ndarray, words: np.ndarray, shift: int, band: int = BAND) -> tuple[int, int, int]:
     """Most words matched in order with ``template`` near that shift, and the first and last of them."""
     low, high = max(0, shift - band), min(len(words), shift + len(template) + band)
@@ -152,49 +218,52 @@ def license_texts() -> list[tuple[str, str]]:
 def best_apart(found: list[tuple[int, str, float, int, int]]) -> list[tuple[int, str, float, int, int]]:
     """Findings in order of place; of those that overlap, the one with most words.
 
-    Among equals the most complete stays. A mere part that several texts share is taken for the longest of
-    them, since the shorter ones (MIT-0, 0BSD) are the rarer variants.
+    Words of complete texts and notices count twice, less what they miss, so that a notice which a license
+    text quotes is a notice. A mere part that several texts share is taken for the longest of them, since the
+    shorter ones (MIT-0, 0BSD) are the rarer variants.
     """
+
+    def order(one: tuple[int, str, float, int, int]) -> tuple[float, float, int, str]:
+        count, name, share, first, _ = one
+        return -(2 * count * share if share >= COVERAGE else count), share, first, name
+
     kept: list[tuple[int, str, float, int, int]] = []
-    for one in sorted(found, key=lambda x: (-x[0], -x[2] if x[2] >= COVERAGE else x[2], x[3], x[1])):
+    for one in sorted(found, key=order):
         if all(one[4] <= k[3] or one[3] >= k[4] for k in kept):
             kept.append(one)
     return sorted(kept, key=lambda x: x[3])
 
 
 class NoticeIndex:
-    """Templates as word hashes, and their fingerprints with the places they come from."""
+    """Notices as word hashes, by the first words of what names their license, and the license texts."""
 
     def __init__(self, notices: list[tuple[str, str]], texts: list[tuple[str, str]] = (), coverage: float = COVERAGE):
         self.coverage, self.texts = coverage, TextIndex(texts)
-        self.templates = [(name, word_hashes(text)) for name, text in notices]
+        # Notices by the words that name the license: few phrases are looked up, and each has several notices.
+        self.phrases: dict[bytes, tuple[np.ndarray, list[tuple[str, np.ndarray, int]]]] = {}
+        for name, text in notices:
+            before, _, rest = text.rpartition("[") if "[" in text else ("", "", text)
+            phrase = word_hashes(rest.partition("]")[0])
+            if len(phrase):
+                same = self.phrases.setdefault(phrase.tobytes(), (phrase, []))[1]
+                same.append((name, word_hashes(text), len(word_hashes(before))))
         self.index = defaultdict(list)
-        for t, (_, words) in enumerate(self.templates):
-            runs = shingles(words, RUN)
-            for place in winnow(runs):
-                self.index[int(runs[place])].append((t, int(place)))
+        for phrase, same in self.phrases.values():
+            self.index[int(phrase[0])].append((phrase, same))
         self.prints = np.array(sorted(self.index), np.uint64)
 
     def search(self, text: str | None) -> list[tuple[str, float, int, int]]:
         """Each notice in ``text``: license, share of the template found, and its characters."""
         words = word_hashes(text)
-        runs = shingles(words, RUN)
-        shifts = defaultdict(set)
-        for at in np.flatnonzero(among(runs, self.prints)):
-            for t, place in self.index[int(runs[at])]:
-                shifts[t].add(int(at) - place)
         found = self.texts.search(words)
-        for t, candidates in shifts.items():
-            name, template = self.templates[t]
-            last = None
-            for shift in sorted(candidates):
-                if last is not None and shift - last <= BAND:
-                    continue  # the alignment of the last shift covers this one
-                last = shift
-                count, first, end = align(template, words, shift)
-                share = count / len(template)
-                if share >= self.coverage:
-                    found.append((count, name, share, first, end))
+        for at in np.flatnonzero(among(words, self.prints)).tolist():
+            for phrase, same in self.index[int(words[at])]:
+                if not np.array_equal(words[at : at + len(phrase)], phrase):
+                    continue
+                for name, template, place in same:
+                    count, first, end = align(template, words, at - place)
+                    if count >= self.coverage * len(template) and first <= at and end >= at + len(phrase):
+                        found.append((count, name, count / len(template), first, end))
         if not found:
             return []
         # Lower case may change a text's length, so places come from the same text as the words.
@@ -203,15 +272,15 @@ class NoticeIndex:
 
 
 def find_notices(
-    docs: DataFrame, notices: list[tuple[str, str]] = NOTICES, id_col: str = "doc_id", text_col: str = "text"
+    docs: DataFrame, notices: list[tuple[str, str]] | None = None, id_col: str = "doc_id", text_col: str = "text"
 ) -> DataFrame:
     """One row for each license text or notice in each document: ``license``, ``coverage``, ``begin``, ``end``.
 
-    A notice counts if at least ``COVERAGE`` of its words are there in order, and a license text from
+    A notice counts if at least ``COVERAGE`` of its words are there in order, those in brackets without a gap, and a license text from
     ``LEAST_WORDS`` words on, with the share of the whole text as its coverage. Places are characters
     of the text in lower case. Null and empty texts have none; repeated rows are searched each.
     """
-    shared = docs.sparkSession.sparkContext.broadcast(NoticeIndex(notices, license_texts()))
+    shared = docs.sparkSession.sparkContext.broadcast(NoticeIndex(notices or public_notices(), license_texts()))
 
     @F.pandas_udf(FOUND)
     def search(texts: pd.Series) -> pd.Series:

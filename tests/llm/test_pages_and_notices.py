@@ -1,7 +1,7 @@
 """Main text of made-up pages, and license notices in made-up documents."""
 
 from aerolith.llm.html_text import extract, main_text
-from aerolith.llm.licenses import NOTICES, NoticeIndex, find_notices, license_texts
+from aerolith.llm.licenses import NoticeIndex, find_notices, license_texts, public_notices
 
 LONG = "The river runs through the town and on to the sea, and the people who live by it know all of its moods."
 PAGE = f"""<html><head><title>T</title><script>var a = "<p>no</p>";</script></head><body>
@@ -78,7 +78,7 @@ def test_notices(spark):
 
 
 def test_license_texts():
-    index = NoticeIndex(NOTICES, license_texts())
+    index = NoticeIndex(public_notices(), license_texts())
     for name, text in license_texts():
         (found,) = index.search(f"{LONG}\n\n{text}\n{LONG}")
         assert found[0] == name and found[1] > 0.99, (name, found)
@@ -87,3 +87,24 @@ def test_license_texts():
     (part,) = index.search(mit[:150])
     assert part[0] == "MIT" and part[1] < 0.2
     assert [f[0] for f in index.search(mit + mit)] == ["MIT", "MIT"]
+
+
+def test_similar_notices_stay_apart():
+    index = NoticeIndex(public_notices(), license_texts())
+    gnu = "you can redistribute it and/or modify it under the terms of the GNU {} as published by the Free Software Foundation"
+    for name, text in {
+        "CC-BY-4.0": "This work is licensed under a Creative Commons Attribution 4.0 International License.",
+        "CC-BY-SA-3.0": "This work is licensed under a Creative Commons Attribution-ShareAlike 3.0 Unported License.",
+        "CC-BY-NC-4.0": "Licensed under CC BY-NC 4.0.",
+        "CC-BY-2.0": "Licensed under CC BY 2.0.",
+        "GPL-2.0": "This work is licensed under the GNU General Public License, version 2.",
+        "GPL-3.0": "Licensed under the GPLv3.",
+        "LGPL-3.0": "This work is licensed under the GNU Lesser General Public License, version 3.",
+        "LGPL-2.1": gnu.format("Lesser General Public License") + "; either version 2.1 of the License",
+        "AGPL-3.0": gnu.format("Affero General Public License") + ", either version 3 of the License",
+        "BSD-3-Clause": "Released under the BSD 3-Clause License.",
+        "MPL-2.0": "SPDX-License-Identifier: MPL-2.0",
+    }.items():
+        assert [f[0] for f in index.search(f"{LONG} {text} {LONG}")] == [name], text
+    header = next(text for name, text in public_notices() if name == "Apache-2.0" and "applicable law" in text)
+    assert [f[:2] for f in index.search(f"{LONG} {header} {LONG}")] == [("Apache-2.0", 1.0)]
