@@ -55,7 +55,7 @@ def predicted_languages(spark: SparkSession, tables_dir: str) -> DataFrame:
         "held_out",
         F.col("found.lang").alias("lang_pred"),
         "found.score",
-        (F.col("found.score") < language.MIN_SCORE).alias("rejected"),
+        "found.rejected",
     )
 
 

@@ -4,14 +4,15 @@ A text becomes a vector of its character n-grams (one to three characters within
 by term frequency and rarity and scaled to length 1. Each language has a few centroids, found by
 spherical k-means over a bounded sample of labelled texts, so that prose, lists and noisy text of
 one language need not share a mean. A text takes the language of the centroid with the highest
-cosine, and is rejected if even that one is farther than a set distance.
+cosine, and is rejected if even that one is lower than texts of its length in known languages have. Those
+cosines are measured on labelled texts that the centroids were not made from.
 """
 
 from __future__ import annotations
 
 import re
 from collections.abc import Iterator
-from dataclasses import dataclass
+from dataclasses import dataclass, field, replace
 
 import numpy as np
 import pandas as pd
@@ -21,8 +22,14 @@ from pyspark.sql import functions as F
 from aerolith.llm.words import MIX, mixed
 
 UNKNOWN = "und"
-#: Texts whose best cosine is below this are rejected.
+#: The least cosine where no labelled texts are left to measure it.
 MIN_SCORE = 0.1
+#: The least cosine is so much of the one that all but this share of labelled texts reach, and at most half the
+#: usual one, since few labelled texts may show no noisy one.
+MARGIN, OUTLIERS = 0.8, 0.01
+#: Texts of a length and language that a measure needs.
+MEASURED = 10
+LENGTHS = 64
 MAX_LANGUAGES = 1000
 SIZE = 1 << 13
 PART = 1 << 18
@@ -32,11 +39,12 @@ NOT_LETTERS = re.compile(r"[\W\d_]+")
 
 @dataclass(frozen=True)
 class LanguageModel:
-    """Rarity of each n-gram, centroids as rows, and the language of each centroid."""
+    """Rarity of each n-gram, centroids as rows, the language of each centroid, and the least cosine by length."""
 
     rarity: np.ndarray
     centroids: np.ndarray
     languages: list[str]
+    least: np.ndarray = field(default_factory=lambda: np.full(LENGTHS, MIN_SCORE))
 
 
 def ngram_counts(text: str | None) -> np.ndarray | None:
@@ -92,7 +100,8 @@ def fit(
     """Learn from about ``sample_per_language`` rows of each language, picked by a hash of the id.
 
     Rows without a language or a letter teach nothing. Each language's sample is turned into
-    centroids in one task; only these and the n-gram counts reach the driver. Without any labelled
+    centroids in one task; only these and the n-gram counts reach the driver. A quarter as many other rows
+    tell how near a text of known language is. Without any labelled
     row the model knows no language, and all texts are of unknown language.
     """
     labelled = labelled.where(F.col(lang_col).isNotNull() & F.col(text_col).isNotNull())
@@ -101,11 +110,11 @@ def fit(
         raise ValueError(f"{lang_col} has more than {MAX_LANGUAGES} values")
     if not sizes:
         return LanguageModel(np.ones(SIZE), np.zeros((0, SIZE)), [])
-    share = F.create_map(*[F.lit(x) for lang, n in sizes for x in (lang, sample_per_language / n)])
+    share = F.create_map(*[F.lit(x) for lang, n in sizes for x in (lang, min(sample_per_language / n, 0.8))])
     draw = F.pmod(F.xxhash64(F.col(id_col).cast("string"), F.lit("sample")), F.lit(1 << 30)) / float(1 << 30)
-    sample = labelled.where(draw < share[F.col(lang_col)]).select(
-        F.col(lang_col).alias("lang"), F.col(text_col).alias("text")
-    )
+    picked = F.col(lang_col).alias("lang"), F.col(text_col).alias("text")
+    sample = labelled.where(draw < share[F.col(lang_col)]).select(*picked)
+    others = labelled.where((draw >= share[F.col(lang_col)]) & (draw < 1.25 * share[F.col(lang_col)])).select(*picked)
 
     def learn(rows: pd.DataFrame) -> pd.DataFrame:
         counts = [c for c in map(ngram_counts, rows["text"]) if c is not None]
@@ -138,32 +147,77 @@ def fit(
     found = [np.frombuffer(r["centroids"], np.float32).reshape(-1, SIZE) * rarity for r in learned]
     centroids = np.vstack(found)
     centroids /= np.linalg.norm(centroids, axis=1, keepdims=True)
-    return LanguageModel(rarity, centroids, [r["lang"] for r, c in zip(learned, found) for _ in c])
+    model = LanguageModel(rarity, centroids, [r["lang"] for r, c in zip(learned, found) for _ in c])
+    return replace(model, least=least_cosines(others, model))
+
+
+def least_cosines(labelled: DataFrame, model: LanguageModel) -> np.ndarray:
+    """The cosine that a text of each length needs, from labelled texts and their beginnings."""
+    shared = labelled.sparkSession.sparkContext.broadcast(model)
+
+    def measure(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        for rows in batches:
+            found = []
+            for lang, text in zip(rows["lang"], rows["text"]):
+                sizes = [1 << k for k in range(2, 14) if 1 << k < len(text)]
+                for counts in map(ngram_counts, [*(text[:n] for n in sizes), text]):
+                    if counts is not None:
+                        found.append((lang, length_class(counts), nearest(shared.value, counts)[1]))
+            yield pd.DataFrame(found, columns=["lang", "size", "score"])
+
+    measured = (
+        labelled.mapInPandas(measure, "lang string, size int, score double")
+        .groupBy("lang", "size")
+        .agg(F.count("*").alias("n"), F.percentile_approx("score", [OUTLIERS, 0.5], 10000).alias("q"))
+        .where(F.col("n") >= MEASURED)
+        .groupBy("size")
+        .agg(F.min(F.least(F.col("q")[0] * MARGIN, F.col("q")[1] / 2)).alias("least"))
+        .collect()
+    )
+    by_size = {r["size"]: r["least"] for r in measured}
+    least = np.full(LENGTHS, MIN_SCORE)
+    for size in range(1, LENGTHS):
+        least[size] = by_size.get(size, least[size - 1])  # longer texts than any measured need no more
+    return least
 
 
-def predict(model: LanguageModel, text: str | None) -> tuple[str, float]:
-    """The nearest centroid's language and its cosine; unknown and 0 for a text without letters."""
-    counts = ngram_counts(text)
-    if counts is None or not model.languages:
-        return UNKNOWN, 0.0
+def length_class(counts: np.ndarray) -> int:
+    """Texts of about the same length, within a factor of two, have the same class."""
+    return min(int(counts.sum()).bit_length(), LENGTHS - 1)
+
+
+def nearest(model: LanguageModel, counts: np.ndarray) -> tuple[str, float]:
+    """The nearest centroid's language and its cosine."""
     cosines = model.centroids @ vector(counts, model.rarity)
     best = int(np.argmax(cosines))
     return model.languages[best], float(np.clip(cosines[best], 0, 1))
 
 
+def predict(model: LanguageModel, text: str | None) -> tuple[str, float, bool]:
+    """The nearest centroid's language, its cosine, and whether that is too low for the text's length.
+
+    A text without letters is of unknown language, with cosine 0, and rejected.
+    """
+    counts = ngram_counts(text)
+    if counts is None or not model.languages:
+        return UNKNOWN, 0.0, True
+    lang, score = nearest(model, counts)
+    return lang, score, bool(score < model.least[length_class(counts)])
+
+
 def language_of(spark: SparkSession, model: LanguageModel, text: Column) -> Column:
-    """A struct of ``lang`` and ``score`` for each text, predicted from the whole text alone."""
+    """A struct of ``lang``, ``score`` and ``rejected`` for each text, predicted from the whole text alone."""
     shared = spark.sparkContext.broadcast(model)
 
-    @F.pandas_udf("lang string, score double")
+    @F.pandas_udf("lang string, score double, rejected boolean")
     def identify(batches: Iterator[pd.Series]) -> Iterator[pd.DataFrame]:
         for texts in batches:
-            yield pd.DataFrame([predict(shared.value, t) for t in texts], columns=["lang", "score"])
+            yield pd.DataFrame([predict(shared.value, t) for t in texts], columns=["lang", "score", "rejected"])
 
     return identify(text)
 
 
-def drop_unknown(docs: DataFrame, model: LanguageModel, min_score: float = MIN_SCORE, text_col: str = "text") -> DataFrame:
+def drop_unknown(docs: DataFrame, model: LanguageModel, text_col: str = "text") -> DataFrame:
     """``docs`` without the rows whose text has no letter or is too far from every language."""
     found = language_of(docs.sparkSession, model, F.col(text_col))
-    return docs.where((found["lang"] != UNKNOWN) & (found["score"] >= min_score))
+    return docs.where(~found["rejected"])

@@ -65,6 +65,15 @@ def test_languages(spark):
     assert language.fit(docs.limit(0)).languages == []
 
 
+def test_texts_of_a_language_not_learned_are_dropped(spark, small_dir):
+    docs = spark.read.parquet(f"{small_dir}/../sf0.01/documents.parquet").where("lang is not null and length(text) > 200")
+    model = language.fit(docs.where("lang <> 'de'"))
+    kept = {r.lang: r["count"] for r in language.drop_unknown(docs, model).groupBy("lang").count().collect()}
+    given = {r.lang: r["count"] for r in docs.groupBy("lang").count().collect()}
+    assert kept.pop("de", 0) <= 0.05 * given.pop("de")
+    assert all(kept[lang] >= 0.99 * n for lang, n in given.items())
+
+
 def test_urls(spark):
     rules = [("net", "/", "block"), ("example.net", "/en/", "allow"), ("a.org", "/x", "allow"), ("a.org", "/x", "block")]
     urls = {
