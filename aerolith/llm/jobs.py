@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from aerolith.llm import (
+    byte_pairs,
     decontaminate,
     exact_dedup,
     html_text,
@@ -17,7 +18,9 @@ from aerolith.llm import (
     packing,
     repeats,
     url_filter,
+    vector_codes,
 )
+from aerolith.llm.storage import stored
 from aerolith.sources.tables import read_table
 
 #: Listed hosts and path prefixes with their verdicts.
@@ -102,3 +105,30 @@ def main_texts(spark: SparkSession, tables_dir: str) -> DataFrame:
 def license_notices(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Each license notice in each document, how complete it is and where it stands."""
     return licenses.find_notices(read_table(spark, tables_dir, "documents"))
+
+
+def compressed_vectors(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Each usable embedding as a short code, with its error, its label's error and the codebooks' digest."""
+    coded, books = vector_codes.compress(read_table(spark, tables_dir, "embeddings"))
+    coded = stored(coded, "vector-codes")
+    by_label = coded.groupBy(F.col("label").alias("of_label")).agg(F.try_sum("error").alias("label_error"))
+    return coded.join(by_label, F.col("label").eqNullSafe(F.col("of_label"))).select(
+        "vec_id", "code", "error", "label_error", F.lit(vector_codes.codebook_digest(books)).alias("codebooks_sha256")
+    )
+
+
+def byte_tokenizer() -> str:
+    """The byte-level tokenizer in the folder that TOKENIZER_DIR names."""
+    return os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json")
+
+
+def encoded_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Each document's number of tokens, a digest of their ids and one of the text decoded from these."""
+    tokenizer = byte_tokenizer()
+    found = byte_pairs.encode(read_table(spark, tables_dir, "documents").select("doc_id", "text"), tokenizer)
+    return found.select(
+        "doc_id",
+        (F.octet_length("ids") / 4).cast("long").alias("n_tokens"),
+        F.sha2("ids", 256).alias("ids_sha256"),
+        F.sha2(byte_pairs.decode(F.col("ids"), tokenizer), 256).alias("decoded_sha256"),
+    )

@@ -24,29 +24,12 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from aerolith.llm.storage import stored
+from aerolith.llm.workers import one_per_worker
 
 SEQUENCE = 4096
 END_ID = 1
 STEPS = 64
-PATTERN_PIECES = 4
-PER_NUMBERING = 100_000
-MAX_KNOWN = 250_000
-#: Byte-level vocabularies write bytes without a printable Latin-1 character as the letters from 256 on.
-UNPRINTABLE = [*range(33), *range(127, 161), 173]
-BYTE_LETTERS = {byte: 256 + i for i, byte in enumerate(UNPRINTABLE)}
-#: Words, and the comma or full stop after them on its own, since the tokenizer parts these; else all
-#: up to the next white space.
-RUN = re.compile(r"[^\W_]+(?=[.,]?(?:[ \n\t\r]|\Z))|[^ \n\t\r]+")
-PIECES = 4
-PER_NUMBERING = 100_000
-MAX_KNOWN = 500_000
-#: Byte-level vocabularies write bytes without a printable Latin-1 character as the letters from 256 on.
-UNPRINTABLE = [*range(33), *range(127, 161), 173]
-BYTE_LETTERS = {byte: 256 + i for i, byte in enumerate(UNPRINTABLE)}
-#: A comma or full stop that ends a word; the tokenizer always parts them.
-MARK = re.compile(r"(?<=[^\W_])([.,])(?=[ \n\t\r]|\Z)")
-CHUNK = re.compile(r"[^ \n\t\r]+")
-PIECES = "array<struct<piece:int,start:bigint,length:bigint,ids_crc32:bigint>>"
+PATTERN_PIECES = "array<struct<piece:int,start:bigint,length:bigint,ids_crc32:bigint>>"
 
 
 class TokenIds(dict):
@@ -82,9 +65,6 @@ class TokenIds(dict):
         return found
 
 
-_tokenizers: dict[str, TokenIds] = {}
-
-
 def pieces_of(ids: bytes, size: int) -> list[dict]:
     """Cuts a document's ids after every ``size``."""
     return [
@@ -227,9 +207,7 @@ def pack(
 
     @F.pandas_udf(PIECES)
     def cut(texts: pd.Series) -> pd.Series:
-        if tokenizer_file not in _tokenizers:
-            _tokenizers[tokenizer_file] = TokenIds(tokenizer_file)
-        ids = _tokenizers[tokenizer_file]
+        ids = one_per_worker(TokenIds, tokenizer_file)
         end = END_ID.to_bytes(4, "little")
         return pd.Series([pieces_of(ids(t) + end, size) for t in texts], dtype=object)
 

@@ -7,6 +7,8 @@ import re
 import numpy as np
 import xxhash
 
+from aerolith.llm.workers import one_per_worker
+
 WORD = re.compile(r"\w+")
 SHINGLE = 5
 MAX_KNOWN = 200_000
@@ -23,13 +25,11 @@ class WordHashes(dict):
         return found
 
 
-_hashes = WordHashes()
-
-
 def word_hashes(text: str | None) -> np.ndarray:
     """A hash for each word of ``text`` in order, whatever its case; null has none."""
     words = WORD.findall(text.lower()) if text else []
-    return np.fromiter(map(_hashes.__getitem__, words), np.uint64, len(words))
+    hashes = one_per_worker(WordHashes)
+    return np.fromiter(map(hashes.__getitem__, words), np.uint64, len(words))
 
 
 def mixed(values: np.ndarray) -> np.ndarray:
