@@ -30,7 +30,7 @@ MARGIN, OUTLIERS = 0.8, 0.01
 #: Texts of a length and language that a measure needs.
 MEASURED = 10
 LENGTHS = 64
-MAX_LANGUAGES = 1000
+MOST_LANGUAGES = 1000
 SIZE = 1 << 13
 PART = 1 << 18
 SPACE = np.uint64(ord(" "))
@@ -50,7 +50,7 @@ class LanguageModel:
 def ngram_counts(text: str | None) -> np.ndarray | None:
     """How often each hashed n-gram occurs in the letters of ``text``; None if it has no letter."""
     words = NOT_LETTERS.sub(" ", text or "").strip().lower()
-    if not words:
+    if not any(map(str.isalpha, words)):  # numbers such as ½ are word characters, but no letters
         return None
     codes = np.frombuffer(f" {words}  ".encode("utf-32-le", "surrogatepass"), np.uint32).astype(np.uint64)
     counts = np.zeros(SIZE)
@@ -96,18 +96,19 @@ def fit(
     lang_col: str = "lang",
     sample_per_language: int = 600,
     centroids_per_language: int = 4,
+    most_languages: int = MOST_LANGUAGES,
 ) -> LanguageModel:
     """Learn from about ``sample_per_language`` rows of each language, picked by a hash of the id.
 
-    Rows without a language or a letter teach nothing. Each language's sample is turned into
+    Rows without a language or a letter teach nothing, nor do those of languages beyond the
+    ``most_languages`` with the most rows. Repeated rows count as often as they occur; an id decides whether
+    a row is in the sample and nothing else. Each language's sample is turned into
     centroids in one task; only these and the n-gram counts reach the driver. A quarter as many other rows
     tell how near a text of known language is. Without any labelled
     row the model knows no language, and all texts are of unknown language.
     """
     labelled = labelled.where(F.col(lang_col).isNotNull() & F.col(text_col).isNotNull())
-    sizes = labelled.groupBy(lang_col).count().take(MAX_LANGUAGES + 1)
-    if len(sizes) > MAX_LANGUAGES:
-        raise ValueError(f"{lang_col} has more than {MAX_LANGUAGES} values")
+    sizes = labelled.groupBy(lang_col).count().orderBy(F.desc("count"), lang_col).take(most_languages)
     if not sizes:
         return LanguageModel(np.ones(SIZE), np.zeros((0, SIZE)), [])
     share = F.create_map(*[F.lit(x) for lang, n in sizes for x in (lang, min(sample_per_language / n, 0.8))])
@@ -196,7 +197,8 @@ def nearest(model: LanguageModel, counts: np.ndarray) -> tuple[str, float]:
 def predict(model: LanguageModel, text: str | None) -> tuple[str, float, bool]:
     """The nearest centroid's language, its cosine, and whether that is too low for the text's length.
 
-    A text without letters is of unknown language, with cosine 0, and rejected.
+    A text without letters is of unknown language, with cosine 0, and rejected. Of equally near
+    centroids, the language that comes first in the alphabet counts.
     """
     counts = ngram_counts(text)
     if counts is None or not model.languages:

@@ -63,6 +63,10 @@ def test_languages(spark):
     odd = spark.createDataFrame([(1, None, 0), (2, "12 ?!", 0), (3, "", 0), (4, rows[0][1], 0)], "doc_id long, text string, score int")
     assert [r.doc_id for r in language.drop_unknown(odd, model).collect()] == [4]
     assert language.fit(docs.limit(0)).languages == []
+    assert language.fit(docs, most_languages=1).languages == [min(set(model.languages))] * 4
+    # Numbers that are no digits are no letters either; a language is told by all of a very long text.
+    assert [language.predict(model, t)[0] for t in ("½", "Ⅷ ①②", "12 _")] == [language.UNKNOWN] * 3
+    assert language.predict(model, rows[1][1] * 5000)[0] == language.predict(model, rows[1][1])[0]
 
 
 def test_texts_of_a_language_not_learned_are_dropped(spark, small_dir):
