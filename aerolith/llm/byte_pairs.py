@@ -13,11 +13,12 @@ import json
 
 import numpy as np
 import pandas as pd
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from aerolith.llm.storage import stored
-from aerolith.llm.workers import one_per_worker
+from aerolith.llm.workers import bytes_array, one_per_worker
 
 #: Texts of more characters are encoded in pieces of this length.
 PIECE = 1 << 16
@@ -97,17 +98,17 @@ def encode(docs: DataFrame, tokenizer_file: str, text_col: str = "text", piece:
     its other columns, repeated rows too; ``ids`` replaces a column of that name.
     """
 
-    @F.pandas_udf("binary")
-    def ids_of(texts: pd.Series) -> pd.Series:
+    @F.arrow_udf("binary")
+    def ids_of(texts: pa.Array) -> pa.Array:
         pairs = one_per_worker(BytePairs, tokenizer_file)
-        return pd.Series([pairs.encode(text).tobytes() for text in texts], dtype=object)
+        return bytes_array(pairs.encode(text.as_py()).tobytes() for text in texts)
 
     ids_of = ids_of.asNondeterministic()  # else the optimizer encodes once for each use of the ids
 
-    @F.pandas_udf("binary")
-    def joined(pieces: pd.Series) -> pd.Series:
+    @F.arrow_udf("binary")
+    def joined(pieces: pa.Array) -> pa.Array:
         pairs = one_per_worker(BytePairs, tokenizer_file)
-        return pd.Series([pairs.join_all([np.frombuffer(ids, IDS) for ids in found]).tobytes() for found in pieces], dtype=object)
+        return bytes_array(pairs.join_all([np.frombuffer(ids, IDS) for ids in found.as_py()]).tobytes() for found in pieces)
 
     def cut(batches):
         for batch in batches:
@@ -133,10 +134,11 @@ def encode(docs: DataFrame, tokenizer_file: str, text_col: str = "text", piece:
 def decode(ids: Column, tokenizer_file: str) -> Column:
     """The text that packed ``ids`` stand for, special tokens included; null for null."""
 
-    @F.pandas_udf("string")
-    def text_of(batch: pd.Series) -> pd.Series:
+    @F.arrow_udf("string")
+    def text_of(batch: pa.Array) -> pa.Array:
         pairs = one_per_worker(BytePairs, tokenizer_file)
-        texts = [None if ids is None else pairs.text_bytes(np.frombuffer(ids, IDS)).decode("utf-8", "replace") for ids in batch]
-        return pd.Series(texts, dtype=object)
+        found = (value.as_py() for value in batch)
+        texts = (ids and pairs.text_bytes(np.frombuffer(ids, IDS)).decode("utf-8", "replace").encode() for ids in found)
+        return bytes_array(texts, pa.string())
 
     return text_of(ids)

@@ -14,7 +14,7 @@ import math
 from collections import defaultdict
 
 import numpy as np
-import pandas as pd
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -25,6 +25,7 @@ RADIUS = 15
 SLICE_CHARS = 1 << 24
 WINDOWS = 512
 TABLE = 1 << 20
+MATCHES = pa.list_(pa.struct({"item": pa.int64(), "similarity": pa.float64(), "first_word": pa.int64(), "n_words": pa.int64()}))
 MATCH = "array<struct<item:bigint,similarity:double,first_word:bigint,n_words:bigint>>"
 
 
@@ -122,10 +123,10 @@ def matches_of(spark: SparkSession, index: BenchmarkIndex, text: Column) -> Colu
     """The items of one slice that each text holds."""
     shared = spark.sparkContext.broadcast(index)
 
-    @F.pandas_udf(MATCH)
-    def search(texts: pd.Series) -> pd.Series:
+    @F.arrow_udf(MATCH)
+    def search(texts: pa.Array) -> pa.Array:
         names = ("item", "similarity", "first_word", "n_words")
-        return pd.Series([[dict(zip(names, m)) for m in shared.value.matches(t)] for t in texts], dtype=object)
+        return pa.array([[dict(zip(names, m)) for m in shared.value.matches(text.as_py())] for text in texts], MATCHES)
 
     return search(text)
 

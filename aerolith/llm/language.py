@@ -16,6 +16,7 @@ from dataclasses import dataclass, field, replace
 
 import numpy as np
 import pandas as pd
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -34,6 +35,7 @@ MOST_LANGUAGES = 1000
 SIZE = 1 << 13
 PART = 1 << 18
 SPACE = np.uint64(ord(" "))
+FOUND = pa.struct({"lang": pa.string(), "score": pa.float64(), "rejected": pa.bool_()})
 NOT_LETTERS = re.compile(r"[\W\d_]+")
 
 
@@ -211,10 +213,10 @@ def language_of(spark: SparkSession, model: LanguageModel, text: Column) -> Colu
     """A struct of ``lang``, ``score`` and ``rejected`` for each text, predicted from the whole text alone."""
     shared = spark.sparkContext.broadcast(model)
 
-    @F.pandas_udf("lang string, score double, rejected boolean")
-    def identify(batches: Iterator[pd.Series]) -> Iterator[pd.DataFrame]:
-        for texts in batches:
-            yield pd.DataFrame([predict(shared.value, t) for t in texts], columns=["lang", "score", "rejected"])
+    @F.arrow_udf("lang string, score double, rejected boolean")
+    def identify(texts: pa.Array) -> pa.Array:
+        found = [predict(shared.value, text.as_py()) for text in texts]
+        return pa.array([dict(zip(("lang", "score", "rejected"), row)) for row in found], FOUND)
 
     return identify(text)
 

@@ -18,12 +18,14 @@ import math
 
 import numpy as np
 import pandas as pd
+import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from aerolith.llm.components import connected_groups
 from aerolith.llm.keys import without
 from aerolith.llm.storage import stored
+from aerolith.llm.workers import bytes_array
 from aerolith.llm.words import MIX, mixed, shingles, word_hashes
 
 SIMILARITY = 0.8
@@ -128,16 +130,13 @@ def near_groups(
     """
     bands, rows = bands_for(similarity, recall)
 
-    @F.pandas_udf("key binary, size long, bands array<long>")
-    def sign(batch: pd.Series) -> pd.DataFrame:
+    @F.arrow_udf("key binary, size long, bands array<long>")
+    def sign(texts: pa.Array) -> pa.Array:
         out = []
-        for text in batch:
-            found = shingle_set(text)
-            if len(found):
-                out.append((set_key(found), len(found), signature(found, bands, rows).view(np.int64)))
-            else:
-                out.append((None, 0, None))
-        return pd.DataFrame(out, columns=["key", "size", "bands"])
+        for found in (shingle_set(text.as_py()) for text in texts):
+            known = {"key": set_key(found), "bands": signature(found, bands, rows).view(np.int64)} if len(found) else {}
+            out.append({"size": len(found)} | known)
+        return pa.array(out, pa.struct({"key": pa.binary(), "size": pa.int64(), "bands": pa.list_(pa.int64())}))
 
     texts = docs.select(F.col(id_col).cast("long").alias("id"), F.col(text_col).alias("text"))
     signed = stored(texts.select("id", sign("text").alias("s")).select("id", "s.*"), "signatures")
@@ -189,9 +188,9 @@ def near_groups(
         )
         return pd.DataFrame({"rep": batch["rep"], "links": links, "near": near})
 
-    @F.pandas_udf("binary")
-    def packed_shingles(batch: pd.Series) -> pd.Series:
-        return batch.map(lambda text: shingle_set(text).tobytes())
+    @F.arrow_udf("binary")
+    def packed_shingles(texts: pa.Array) -> pa.Array:
+        return bytes_array(shingle_set(text.as_py()).tobytes() for text in texts)
 
     sets = (
         texts.join(members.select(F.col("rep").alias("id")), "id", "left_semi")

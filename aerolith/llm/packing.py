@@ -20,6 +20,7 @@ from unicodedata import is_normalized
 
 import numpy as np
 import pandas as pd
+import pyarrow as pa
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -38,6 +39,7 @@ BYTE_LETTERS = {byte: 256 + i for i, byte in enumerate(UNPRINTABLE)}
 #: Words, and the comma or full stop after them on its own, since the tokenizer parts these; else all
 #: up to the next white space.
 RUN = re.compile(r"[^\W_]+(?=[.,]?(?:[ \n\t\r]|\Z))|[^ \n\t\r]+")
+CUT = pa.list_(pa.struct({"piece": pa.int32(), "start": pa.int64(), "length": pa.int64(), "ids_crc32": pa.int64()}))
 PIECES = "array<struct<piece:int,start:bigint,length:bigint,ids_crc32:bigint>>"
 
 
@@ -214,11 +216,11 @@ def pack(
     Adds ``piece``, ``start``, ``length``, ``ids_crc32``, ``sequence_id`` and ``offset``.
     """
 
-    @F.pandas_udf(PIECES)
-    def cut(texts: pd.Series) -> pd.Series:
+    @F.arrow_udf(PIECES)
+    def cut(texts: pa.Array) -> pa.Array:
         ids = one_per_worker(TokenIds, tokenizer_file)
         end = END_ID.to_bytes(4, "little")
-        return pd.Series([pieces_of(ids(t) + end, size) for t in texts], dtype=object)
+        return pa.array([pieces_of(ids(text.as_py()) + end, size) for text in texts], CUT)
 
     pieces = stored(docs.select(id_col, F.explode(cut(text_col)).alias("p")).select(id_col, "p.*"), "pieces")
     # One row per length, so at most as many as a sequence has tokens.
