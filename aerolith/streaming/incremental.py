@@ -1,6 +1,6 @@
-"""Streaming jobs over staged flight files as they arrive.
+"""Streaming jobs over flight files as they arrive.
 
-Source: a folder of staged line files (Parquet, one file per delivered CSV,
+The ingest watches a folder of CSV files. The other jobs read a folder of staged line files (Parquet, one file per delivered CSV,
 holding its lines bound by header name, ``src_file`` included), read with
 the file stream source. The source's checkpoint records which files each
 micro-batch took, so a restart resumes where it stopped and a path seen
@@ -22,14 +22,14 @@ from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
 from pyspark.sql.streaming import StreamingQuery
 
 from aerolith.functions.convert import departure_hour
 from aerolith.operators.cleaning import clean_flights
-from aerolith.operators.files import eligible_flight_files
 from aerolith.operators.quality import FLIGHT_KEY, keyed_flights
-from aerolith.schemas import DELAY_COLUMNS, FACT_COLUMNS, FACT_SCHEMA, RAW_SCHEMA, SOURCE_COLUMN
+from aerolith.plans.ingest import FlightStore, archive_files, ingest_files, is_flight_file
+from aerolith.schemas import DELAY_COLUMNS, RAW_SCHEMA, SOURCE_COLUMN
+from aerolith.sources.files import without_scheme
 
 
 def staged_line_stream(
@@ -186,44 +186,38 @@ def first_seen(spark: SparkSession, state_path: str) -> DataFrame:
     return spark.read.schema(f"{SEEN_STATE}, batch_id long").parquet(state_path).drop("batch_id")
 
 
-LEDGER = "file_path string, status string, lines bigint, archived_at timestamp"
-
-
-def ingest_stream(
-    stream: DataFrame, listing: DataFrame, facts_path: str, ledger_path: str, checkpoint: str, **kw
+def ingest_folder_stream(
+    spark: SparkSession,
+    folder: str,
+    store: FlightStore,
+    checkpoint: str,
+    files_per_batch: int | None = None,
+    available_now: bool = True,
+    empty_text: bool = False,
 ) -> StreamingQuery:
-    """Load each arriving eligible file into the fact table exactly once.
+    """Load each flight CSV file that arrives in ``folder`` exactly once, then move it out.
 
-    A batch's rows go to the fact partition of its batch id, replaced whole
-    if the batch is retried. Only files that ``listing`` shows to be unfit are left out: one that
-    arrives before the listing has it is loaded, since the stream reads each file once.
-    After its rows, the batch writes a ledger row per file: a loaded file is ``completed`` and
-    archived, an unfit one is an ``error``.
+    The stream only finds the files; their bytes are read by the load. A file's own name and header
+    decide whether it is fit, so it doesn't matter when any listing gets to know it. A fit file's rows
+    are committed before it moves to ``completed``, an unfit one moves to ``error``; each has a ledger row.
+    A batch that is tried again loads only what the store's commit log lacks. Spark's file source passes
+    over files without a byte; they stay until they have one.
     """
-    eligible = eligible_flight_files(listing).select("file_path")
-    unfit = listing.join(eligible, "file_path", "left_anti").select(F.col("file_path").alias(SOURCE_COLUMN))
 
     def handle(batch: DataFrame, batch_id: int) -> None:
-        lines = batch.join(unfit, SOURCE_COLUMN, "left_anti")
-        _write_batch(clean_flights(lines), facts_path, batch_id)
-        files = batch.groupBy(SOURCE_COLUMN).agg(F.count(F.lit(1)).alias("lines"))
-        refused = F.col("refused").isNotNull()
-        ledger = files.join(unfit.distinct().withColumn("refused", F.lit(True)), SOURCE_COLUMN, "left").select(
-            F.col(SOURCE_COLUMN).alias("file_path"),
-            F.when(refused, "error").otherwise("completed").alias("status"),
-            "lines",
-            F.when(~refused, F.current_timestamp()).alias("archived_at"),
-        )
-        _write_batch(ledger, ledger_path, batch_id)
-
-    return _run(stream, checkpoint, handle, **kw)
-
-
-def ingested_files(spark: SparkSession, ledger_path: str) -> DataFrame:
-    """The ledger of :func:`ingest_stream`, a row per file."""
-    return spark.read.schema(f"{LEDGER}, batch_id long").parquet(ledger_path).drop("batch_id")
-
-
-def ingested_facts(spark: SparkSession, facts_path: str) -> DataFrame:
-    schema = T.StructType([*FACT_SCHEMA.fields, T.StructField("batch_id", T.LongType())])
-    return spark.read.schema(schema).parquet(facts_path).select(*FACT_COLUMNS)
+        found = [without_scheme(r["path"]) for r in batch.select("path").collect()]
+        fit = [path for path in found if is_flight_file(path)]
+        if fit:
+            ingest_files(batch.sparkSession, fit, store, empty_text)
+            archive_files(batch.sparkSession, fit, store)
+
+    reader = (
+        spark.readStream.format("binaryFile")
+        .schema("path string, modificationTime timestamp, length long, content binary")
+        .option("maxFileAge", "36500d")
+        .option("ignoreMissingFiles", True)  # a batch tried again may have moved its files
+        .option("pathGlobFilter", "*.csv")
+    )
+    if files_per_batch:
+        reader = reader.option("maxFilesPerTrigger", files_per_batch)
+    return _run(reader.load(folder), checkpoint, handle, available_now)

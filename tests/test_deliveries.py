@@ -3,8 +3,10 @@
 import datetime as dt
 
 from aerolith.operators.quality import keyed_flights, revision_changes
-from aerolith.plans.ingest import FlightStore, ingest_folder
+from aerolith.plans.ingest import FlightStore, archived_files, ingest_folder
 from aerolith.schemas import FACT_COLUMNS, RAW_COLUMNS, SOURCE_COLUMN
+from aerolith.sources.flight_csv import file_headers, file_lines
+from aerolith.streaming.incremental import ingest_folder_stream
 
 FLIGHT = {"FlightDate": "2021-03-01", "OriginAirportID": "11", "Cancelled": "0.00", "Distance": "922.47"}
 
@@ -16,7 +18,7 @@ def csv_text(columns: list[str], rows: list[dict], end: str = "\n") -> str:
 
 
 def test_folder_loads_once_whatever_the_headers(spark, tmp_path):
-    folder = tmp_path / "folder"
+    folder = tmp_path / "folder [a] {b}"  # characters that mean something in patterns
     folder.mkdir()
     quoted = FLIGHT | {"Operating_Airline": 'A,"B"', "Distance": "5"}
     padded = [f" {c} " for c in reversed(FACT_COLUMNS)] + ["Extra"]
@@ -26,21 +28,64 @@ def test_folder_loads_once_whatever_the_headers(spark, tmp_path):
         "OnTime_Reporting_3.csv": csv_text(FACT_COLUMNS[1:], [FLIGHT]),
         "OnTime_Reporting_4.csv": csv_text(FACT_COLUMNS, []),
         "OnTime_Reporting_5.CSV": csv_text(FACT_COLUMNS, [FLIGHT]),
+        "OnTime_Reporting_6 + (copy).csv": "",
         "Notes.csv": "Tail,Note\nN1,painted\n",
     }
     for name, text in files.items():
         (folder / name).write_bytes(text.encode())
     store = FlightStore(spark, str(tmp_path / "store"))
-    listing = spark.read.format("binaryFile").load(str(folder))
-    rows = ingest_folder(spark, listing, store).rows.collect()
+    rows = ingest_folder(spark, str(folder), store).rows.collect()
     assert sorted((r.Operating_Airline or "", r.Distance) for r in rows) == [("", 922), ("", 922), ('A,"B"', 5)]
     assert all(r.FlightDate == dt.date(2021, 3, 1) and r.OriginAirportID == 11 and r.Year is None for r in rows)
     ledger = {r.file_path.split("/")[-1]: (r.status, r.lines) for r in store.ledger().collect()}
     assert ledger == {
         "OnTime_Reporting_1.csv": ("completed", 2), "OnTime_Reporting_2.csv": ("completed", 2),
-        "OnTime_Reporting_3.csv": ("error", 1), "OnTime_Reporting_4.csv": ("completed", 0), "Notes.csv": ("error", 1),
+        "OnTime_Reporting_3.csv": ("error", 1), "OnTime_Reporting_4.csv": ("completed", 0),
+        "OnTime_Reporting_6 + (copy).csv": ("error", 0),
     }
-    assert ingest_folder(spark, listing, store).rows.count() == 0 and store.facts().count() == 3
+    moved = {r.path.split("/")[-1]: r for r in archived_files(spark, str(folder)).collect()}
+    assert {name: r.status for name, r in moved.items()} == {name: status for name, (status, _) in ledger.items()}
+    assert all(open(r.new_path, newline="").read() == files[name] and r.length == len(files[name]) for name, r in moved.items())
+    assert {p.name for p in folder.iterdir() if p.is_file()} == {"OnTime_Reporting_5.CSV", "Notes.csv"}
+    # The same file delivered again under its old name is known and adds nothing.
+    (folder / "OnTime_Reporting_1.csv").write_text(files["OnTime_Reporting_1.csv"])
+    (folder / "completed" / "OnTime_Reporting_1.csv").unlink()
+    assert ingest_folder(spark, str(folder), store).rows.count() == 0 and store.facts().count() == 3
+
+
+def test_one_file_is_read_by_many_tasks(spark, tmp_path):
+    rows = [FLIGHT | {"Distance": str(i), "Operating_Airline": "é" * (i % 50)} for i in range(3000)]
+    (tmp_path / "OnTime_Reporting_big.csv").write_text(csv_text([*FACT_COLUMNS, "City"], rows), encoding="utf-8")
+    before = spark.conf.get("spark.sql.files.maxPartitionBytes")
+    spark.conf.set("spark.sql.files.maxPartitionBytes", "50k")
+    try:
+        headers = file_headers(spark, [str(tmp_path / "OnTime_Reporting_big.csv")])
+        lines = file_lines(spark, headers)
+        assert lines.rdd.getNumPartitions() > 5
+        found = sorted((int(r.Distance), r.Operating_Airline or "") for r in lines.collect())
+    finally:
+        spark.conf.set("spark.sql.files.maxPartitionBytes", before)
+    assert found == [(i, "é" * (i % 50)) for i in range(3000)]
+
+
+def test_stream_judges_each_file_by_itself(spark, tmp_path):
+    folder, store = tmp_path / "in", FlightStore(spark, str(tmp_path / "store"))
+    folder.mkdir()
+
+    def run():
+        ingest_folder_stream(spark, str(folder), store, str(tmp_path / "progress"), 1).awaitTermination()
+        return store.facts().count(), {r.file_path.split("/")[-1]: r.status for r in store.ledger().collect()}
+
+    (folder / "OnTime_Reporting_1.csv").write_text(csv_text(FACT_COLUMNS, [FLIGHT]))
+    (folder / "OnTime_Reporting_2.csv.tmp").write_text(csv_text(FACT_COLUMNS, [FLIGHT]))
+    (folder / "OnTime_Reporting_3.csv").write_text(csv_text(FACT_COLUMNS[1:], [FLIGHT]))
+    statuses = {"OnTime_Reporting_1.csv": "completed", "OnTime_Reporting_3.csv": "error"}
+    assert run() == (1, statuses)
+    assert [p.name for p in folder.iterdir() if p.is_file() and p.suffix != ".crc"] == ["OnTime_Reporting_2.csv.tmp"]
+    # Late files, fit and unfit, and a finished upload; nothing is loaded twice.
+    (folder / "OnTime_Reporting_2.csv.tmp").rename(folder / "OnTime_Reporting_2.csv")
+    (folder / "OnTime_Reporting_4.csv").write_text("Tail\nN1\n")
+    assert run() == run() == (2, statuses | {"OnTime_Reporting_2.csv": "completed", "OnTime_Reporting_4.csv": "error"})
 
 
 def test_changes_between_deliveries(spark):
