@@ -61,12 +61,14 @@ def any_value_filter(df: DataFrame, columns: list[str] | None = None) -> DataFra
     return df.where(any_not_null(columns or [*DELAY_COLUMNS, "Cancelled"]))
 
 
-def delay_report(facts: DataFrame) -> DataFrame:
-    """Both delay series from one scan of the fact table.
+DELAY_SUMS = "series string, key_value int, " + ", ".join(f"sum_{c} bigint, n_{c} bigint" for c in DELAY_COLUMNS)
 
-    Grouping sets compute the distance series and the hour series in a
-    single aggregation; ``grouping_id`` tells the series apart, so a NULL key
-    stays a real group of its series. Rows come by series and ascending key, NULL last.
+
+def delay_sums(facts: DataFrame) -> DataFrame:
+    """Sum and number of each cause's minutes, per distance and per departure hour.
+
+    Sums of separate loads add up to those of all their rows. Grouping sets compute both series in a
+    single aggregation; ``grouping_id`` tells them apart, so a NULL key stays a real group of its series.
     """
     rows = any_value_filter(facts).select(
         "Distance", departure_hour("DepTime").alias("DepTimeHour"), *DELAY_COLUMNS
@@ -75,12 +77,24 @@ def delay_report(facts: DataFrame) -> DataFrame:
         [["Distance"], ["DepTimeHour"]],
         "Distance",
         "DepTimeHour",
-    ).agg(F.grouping_id().alias("gid"), *average_delays())
+    ).agg(
+        F.grouping_id().alias("gid"),
+        *[x for c in DELAY_COLUMNS for x in (F.sum(c).cast("long").alias(f"sum_{c}"), F.count(c).alias(f"n_{c}"))],
+    )
     return agg.select(
         F.when(F.col("gid") == 1, F.lit("distance")).otherwise(F.lit("hour")).alias("series"),
         F.when(F.col("gid") == 1, F.col("Distance")).otherwise(F.col("DepTimeHour")).alias("key_value"),
-        *[f"Avg{c}" for c in DELAY_COLUMNS],
-    ).orderBy("series", F.asc_nulls_last("key_value"))
+        *[f"{part}_{c}" for c in DELAY_COLUMNS for part in ("sum", "n")],
+    )
+
+
+def delay_report(sums: DataFrame) -> DataFrame:
+    """Average minutes of each cause from :func:`delay_sums` of any number of loads.
+
+    Rows come by series and ascending key, NULL last.
+    """
+    averages = [(F.sum(f"sum_{c}") / F.nullif(F.sum(f"n_{c}"), F.lit(0))).alias(f"Avg{c}") for c in DELAY_COLUMNS]
+    return sums.groupBy("series", "key_value").agg(*averages).orderBy("series", F.asc_nulls_last("key_value"))
 
 
 def delay_share_by_cause(flights: DataFrame) -> DataFrame:

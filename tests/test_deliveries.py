@@ -2,9 +2,12 @@
 
 import datetime as dt
 
+from pyspark.sql import functions as F
+
 from aerolith.operators.quality import keyed_flights, revision_changes
-from aerolith.plans.ingest import FlightStore, archived_files, ingest_folder
+from aerolith.plans.ingest import FlightStore, archived_files, ingest_folder, load_with_quarantine
 from aerolith.schemas import FACT_COLUMNS, RAW_COLUMNS, SOURCE_COLUMN
+from aerolith.plans.revisions import RevisedFlights
 from aerolith.sources.flight_csv import file_headers, file_lines
 from aerolith.streaming.incremental import ingest_folder_stream
 
@@ -109,3 +112,50 @@ def test_changes_between_deliveries(spark):
         ("b", "c", "Cancelled", "false", "true"),
         ("b", "c", "Distance", "922", None),
     ]
+
+
+def raw_table(spark, rows: list[dict]):
+    base = dict.fromkeys([SOURCE_COLUMN, *RAW_COLUMNS]) | FLIGHT | {"Marketing_Airline_Network": "M", "Flight_Number_Marketing_Airline": "7"}
+    return spark.createDataFrame([base | r for r in rows], ", ".join(f"{c} string" for c in [SOURCE_COLUMN, *RAW_COLUMNS]))
+
+
+def test_merged_flights_do_not_depend_on_the_loads(spark, tmp_path):
+    lines = raw_table(spark, [
+        {SOURCE_COLUMN: "a", "CarrierDelay": "10", "Operating_Airline": "X"},
+        {SOURCE_COLUMN: "b", "CarrierDelay": "25", "Operating_Airline": "Y"},  # revised, and in another group
+        {SOURCE_COLUMN: "a", "FlightDate": "2021-04-02", "CarrierDelay": "3"},
+        {SOURCE_COLUMN: "c", "FlightDate": None, "CarrierDelay": "5"},
+        {SOURCE_COLUMN: "c", "Operating_Airline": "Z", "Cancelled": "1"},
+    ])
+    times = {"a": 1, "b": 3, "c": 2}
+    files = spark.createDataFrame([(f, dt.datetime(2021, 5, d)) for f, d in times.items()], "file_path string, modified_at timestamp")
+    results = []
+    for n, loads in enumerate((["abc"], ["a", "b", "c"], ["b", "ca", "abc"])):
+        table = RevisedFlights(spark, str(tmp_path / str(n)))
+        counts = [table.load(lines, files.where(F.col("file_path").isin(list(load)))) for load in loads]
+        assert sum(counts) == 3
+        results.append((sorted(map(str, table.flights().collect())), sorted(map(str, table.totals().collect()))))
+        assert table.load(lines, files) == 0
+    assert results[0] == results[1] == results[2]
+    found = {(r.month, r.Operating_Airline): (r.flights, r.cancelled, r.CarrierMinutes) for r in table.totals().collect()}
+    assert found == {(3, "Y"): (1, 0, 25), (4, None): (1, 0, 3)} and table.flights().count() == 3
+
+
+def test_delay_report_adds_up_the_sums_of_all_loads(spark, tmp_path):
+    store = FlightStore(spark, str(tmp_path / "store"))
+    assert store.delay_report().count() == 0
+    for n, minutes in enumerate(("10", "20")):
+        folder = tmp_path / str(n)
+        folder.mkdir()
+        (folder / f"OnTime_Reporting_{n}.csv").write_text(csv_text(FACT_COLUMNS, [FLIGHT | {"CarrierDelay": minutes, "DepTime": "1359"}]))
+        ingest_folder(spark, str(folder), store)
+    report = store.delay_report()
+    assert not [f for f in report.inputFiles() if "on_time_performance" in f]
+    assert {(r.series, r.key_value, r.AvgCarrierDelay, r.AvgNASDelay) for r in report.collect()} == {("distance", 922, 15.0, None), ("hour", 13, 15.0, None)}
+
+
+def test_quarantine_and_loaded_lines_are_all_lines(spark, tmp_path):
+    lines = raw_table(spark, [{SOURCE_COLUMN: "a"}, {SOURCE_COLUMN: "a", "Distance": "far"}, {SOURCE_COLUMN: "a", "FlightDate": "2021-02-30"}])
+    bad = load_with_quarantine(lines, str(tmp_path / "facts"), str(tmp_path / "bad"))
+    assert sorted(r.reasons for r in bad.collect()) == [["Distance"], ["FlightDate"]]
+    assert [r.Distance for r in spark.read.parquet(str(tmp_path / "facts")).collect()] == [922]

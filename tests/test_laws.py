@@ -221,7 +221,7 @@ def test_csv_chunks_round_trip_with_cap(spark, scratch):
         ]
     ).withColumn("Operating_Airline", F.when(F.col("Year") % 3 == 0, F.lit("AB ")).otherwise(F.lit("")))
     out = os.path.join(scratch, "chunks")
-    paths = write_csv_chunks(df, out, max_rows=200, partitions=2)
+    paths = write_csv_chunks(df, out, max_rows=200)
     for p in paths:
         with open(p.replace("file:", "")) as fh:
             lines = fh.read().splitlines()
