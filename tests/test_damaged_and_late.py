@@ -1,11 +1,13 @@
-"""Damaged archives, legs past midnight and files that arrive before their listing, on made-up rows."""
+"""Damaged archives and legs past midnight, on made-up rows."""
 
 import io
 import zipfile
 
 from aerolith.operators.rotations import operated_legs, rotation_gaps
+from aerolith.plans.archives import sound_lines
 from aerolith.schemas import RAW_COLUMNS, SOURCE_COLUMN
-from aerolith.sources.archives import archive_status, unpacked_lines
+from aerolith.sources.archives import archive_entries, archive_status
+from aerolith.sources.zip_members import zip_entries, zip_lines
 
 
 def archive(members: dict[str, str]) -> bytes:
@@ -16,7 +18,7 @@ def archive(members: dict[str, str]) -> bytes:
     return out.getvalue()
 
 
-def test_damaged_member_gives_an_error_and_no_lines(spark):
+def test_damaged_member_gives_an_error_and_no_lines(spark, tmp_path):
     text = "Year,Month\n" + "".join(f"2021,{i % 12 + 1}\n" for i in range(500))
     good = archive({"a.csv": text})
     # Deliberately corrupted for the test: bytes within the compressed data, the method, the encryption flag.
@@ -28,11 +30,23 @@ def test_damaged_member_gives_an_error_and_no_lines(spark):
     locked[directory + 8] |= 1
     blobs = {"good.zip": good, "torn.zip": torn, "method.zip": bytes(method), "locked.zip": bytes(locked)}
     frame = spark.createDataFrame(list(blobs.items()), "path string, content binary")
-    assert {r.archive_path: r.status for r in archive_status(frame).collect()} == {
-        "good.zip": "completed", "torn.zip": "error", "method.zip": "error", "locked.zip": "error",
-    }
-    lines = unpacked_lines(frame).collect()
-    assert len(lines) == 500 and {r.src_file for r in lines} == {"good.zip!a.csv"}
+    expected = {"good.zip": "completed", "torn.zip": "error", "method.zip": "error", "locked.zip": "error"}
+    assert {r.archive_path: r.status for r in archive_status(archive_entries(frame)).collect()} == expected
+    for name, content in (blobs | {"cut.zip": good[:50]}).items():
+        (tmp_path / name).write_bytes(content)
+    status = archive_status(zip_entries(spark, str(tmp_path))).checkpoint()
+    assert {r.archive_path.split("/")[-1]: r.status for r in status.collect()} == expected | {"cut.zip": "error"}
+    lines = sound_lines(spark, str(tmp_path), status).collect()
+    assert len(lines) == 500 and {r.src_file for r in lines} == {f"{tmp_path}/good.zip!a.csv"}
+
+
+def test_each_member_is_read_by_a_task_of_its_own(spark, tmp_path):
+    members = {f"deep/{i}.csv": "Year,Month\n" + "2021,3\n" * i for i in range(6)} | {"readme.txt": "no lines"}
+    (tmp_path / "a.zip").write_bytes(archive(members))
+    lines = zip_lines(spark, str(tmp_path))
+    assert lines.rdd.getNumPartitions() == 6 and lines.count() == sum(range(6))
+    (tmp_path / "empty").mkdir()
+    assert zip_lines(spark, str(tmp_path / "empty")).count() == 0 == zip_entries(spark, str(tmp_path / "empty")).count()
 
 
 def test_ground_time_past_midnight_and_redelivery(spark):

@@ -49,8 +49,10 @@ def test_zip_members_match_python_unzip(spark, small_dir):
     assert got == _python_members(small_dir)
 
 
-def test_zip_lines_bound_by_header_name(spark, small_dir):
-    lines = ingest.zip_unpack_stage(spark, small_dir)
+def test_zip_lines_bound_by_header_name(spark, small_dir, scratch):
+    from aerolith.sources.zip_members import zip_lines
+
+    lines = zip_lines(spark, _zip_folder(small_dir, scratch))
     members = _python_members(small_dir)
     assert lines.count() == sum(n for _, n in members.values())
     # Values land under their own names whatever the member's column order.
@@ -285,22 +287,34 @@ def test_real_folder_listing_and_manifest(spark, scratch):
     assert manifest(listing, scratch, "nothing*").count() == 0
 
 
+def _zip_folder(tables_dir: str, scratch: str) -> str:
+    """The stored archives as files in a folder of their own."""
+    folder = os.path.join(scratch, "input")
+    os.makedirs(folder)
+    for path, content in _blobs(tables_dir):
+        with open(os.path.join(folder, os.path.basename(path)), "wb") as fh:
+            fh.write(content)
+    return folder
+
+
 def test_stage_archives_writes_lines_and_statuses_once(spark, small_dir, scratch):
     from aerolith.plans.archives import stage_archives
     from aerolith.schemas import RAW_SCHEMA
-    from aerolith.sources.tables import archive_blobs
 
+    folder = _zip_folder(small_dir, scratch)
     staging, statuses = os.path.join(scratch, "staged"), os.path.join(scratch, "status")
     members = _python_members(small_dir)
     expected = set()
     for path, _ in _blobs(small_dir):
         counts = [n for (a, _m), (_h, n) in members.items() if a == path]
         status = "completed" if counts else "error"
-        expected.add((path, status, path.rpartition("/")[0] + "/" + status, len(counts), sum(counts)))
+        expected.add((os.path.join(folder, os.path.basename(path)), status, f"{folder}/{status}", len(counts), sum(counts)))
     for _ in range(2):
-        found = stage_archives(archive_blobs(spark, small_dir), staging, statuses).collect()
+        found = stage_archives(spark, folder, staging, statuses).collect()
         assert len(found) == len(expected) and {tuple(r) for r in found} == expected
         assert spark.read.schema(RAW_SCHEMA).parquet(staging).count() == sum(n for _h, n in members.values())
+        assert all(os.path.exists(os.path.join(r.target_folder, os.path.basename(r.path))) for r in found)
+        assert sorted(os.listdir(folder)) == ["completed", "error"]
 
 
 def test_archives_load_into_the_fact_table_once(spark, small_dir, scratch):
@@ -308,17 +322,16 @@ def test_archives_load_into_the_fact_table_once(spark, small_dir, scratch):
     from aerolith.plans.archives import ingest_archives
     from aerolith.plans.ingest import FlightStore
     from aerolith.schemas import FACT_COLUMNS
-    from aerolith.sources.archives import unpacked_lines
-    from aerolith.sources.tables import archive_blobs
+    from aerolith.sources.zip_members import zip_lines
 
-    blobs, store = archive_blobs(spark, small_dir), FlightStore(spark, scratch)
+    folder, store = _zip_folder(small_dir, scratch), FlightStore(spark, os.path.join(scratch, "store"))
     full = [
-        f"{a}!{m}" for (a, m), (header, _n) in _python_members(small_dir).items()
+        f"{folder}/{os.path.basename(a)}!{m}" for (a, m), (header, _n) in _python_members(small_dir).items()
         if set(FACT_COLUMNS) <= {name.strip(' "') for name in header.split(",")}
     ]
-    lines = unpacked_lines(blobs)
-    expected = clean_flights(lines.where(lines.src_file.isin(full)))
-    assert ingest_archives(blobs, store).rows.exceptAll(expected).isEmpty()
+    lines = zip_lines(spark, folder)
+    expected = clean_flights(lines.where(lines.src_file.isin(full))).checkpoint()
+    assert ingest_archives(spark, folder, store).rows.exceptAll(expected).isEmpty()
     assert store.facts().count() == expected.count() > 0
-    assert ingest_archives(blobs, store).rows.isEmpty()
+    assert ingest_archives(spark, folder, store).rows.isEmpty()
     assert {r.status for r in store.ledger().collect()} == {"completed", "error"}
