@@ -18,11 +18,15 @@ import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+#: As browsers read tags, a quote is special only where it begins an attribute's value. Nothing is tried
+#: twice, so that the time does not depend on what is missing.
 MARKUP = re.compile(
     r"<!--.*?(?:-->|\Z)|<(script|style|noscript|template|textarea|title|svg|iframe)\b.*?(?:</\1\s*>|\Z)"
-    r"|<(/?)([a-z][^\s/>]*)((?:\"[^\"]*\"|'[^']*'|[^>\"'])*)>|<[!?/][^>]*>|<[a-z/!][^<>]*\Z",
+    r"|<(/?)([a-z][^\s/>]*+)((?:[\s/]++|[^\s/>][^\s/>=]*+"
+    r"(?:\s*+=\s*+(?:\"[^\"]*+\"|'[^']*+'|[^\s>\"'][^\s>]*+)?+)?+)*+)>|<[a-z!?/][^>]*+>",
     re.S | re.I,
 )
+TAG_START = re.compile(r"<[a-z/!?]", re.I)
 HINTS = re.compile(r"\b(?:class|id|role)\s*=\s*(?:\"([^\"]*)\"|'([^']*)'|([^\s>]+))", re.I)
 WORD = re.compile(r"[^\W\d_]+")
 INLINE = frozenset(
@@ -66,6 +70,13 @@ STOP_WORDS = frozenset(
     "ama bir bu çok da daha değil gibi için ile kadar ne olan olarak ve dan dengan di ini itu untuk yang "
     "από για δεν η και με να ο οι που σε στην στο τα την της το του των".split()
 )
+#: Words that go with those in names such as "comments-section" or "main-nav"; any other word, as in
+#: "share-price", means that a name is about something else.
+PLACES = frozenset(
+    "area article bar block blog body bottom box button buttons col column container content entry fixed form global "
+    "group header icons inner inline item items layer left link links list main mobile outer overlay page panel "
+    "post posts primary right row secondary section site slot sticky thread top unit widget widgets wrap wrapper".split()
+)
 SHORT = 70
 LINKED = 0.5
 STOPPED = 0.15
@@ -75,7 +86,7 @@ DENSE = re.compile(r"[\u0e00-\u0eff\u1000-\u109f\u1780-\u17ff\u3040-\u30ff\u3400
 
 @dataclass
 class Block:
-    """A block's text, the length of its links, the number of its article or 0, the marks around that, and its label."""
+    """A block's text, the number of letters and signs in its links, the number of its article or 0, the marks around that, and its label."""
 
     text: str
     linked: int
@@ -89,8 +100,12 @@ def marked(tag: str, attributes: str, in_article: bool) -> bool:
     if tag in PAGE_PARTS:
         return False
     names = [n for h in HINTS.findall(attributes) for n in "".join(h).lower().split() if not LAYOUT.fullmatch(n)]
-    words = {w for n in names for w in re.split(r"[^a-z0-9]+", n)}
-    return bool(words & OUTSIDE_HINTS) or ("header" in words and not in_article)
+    hints = OUTSIDE_HINTS if in_article else OUTSIDE_HINTS | {"header"}
+    for name in names:
+        words = {w for w in re.split(r"[^a-z]+", name) if w}
+        if words & hints and words <= PLACES | hints:
+            return True
+    return False
 
 
 def blocks_of(page: str) -> list[Block]:
@@ -124,8 +139,11 @@ def blocks_of(page: str) -> list[Block]:
         if text:
             text = html.unescape(text)
             parts.append(text)
-            linked += len(text) if links else 0
+            linked += sum(map(len, text.split())) if links else 0
 
+    # What follows the last ">" holds no tag; one that begins there never ends and is no text either.
+    unfinished = TAG_START.search(page, page.rfind(">") + 1)
+    page = page[: unfinished.start()] if unfinished else page
     at = 0
     for m in MARKUP.finditer(page):
         add(page[at : m.start()])
@@ -186,8 +204,8 @@ def decide(blocks: list[Block]) -> None:
     for block in blocks:
         if block.good is not None:
             continue
-        if block.linked > LINKED * len(block.text):
-            block.good = False
+        if not block.article and block.linked > LINKED * (len(block.text) - block.text.count(" ")):
+            block.good = False  # within an article, a paragraph may well be one link
         elif (size := length(block.text)) >= SHORT:
             # Lists, tables and noisy text have few stop words, so an article's own blocks need none.
             if block.article:
@@ -227,7 +245,10 @@ def main_text(page: str | None) -> str:
 
 
 def extract(pages: DataFrame, html_col: str = "html") -> DataFrame:
-    """Add ``text`` and ``n_chars`` to each row of ``pages``; null and empty pages have no text."""
+    """Add ``text`` and ``n_chars`` to each row of ``pages``; null and empty pages have no text.
+
+    Both replace columns of those names. Repeated rows each get the same text, an empty table gives none.
+    """
 
     @F.pandas_udf("string")
     def text_of(batch: pd.Series) -> pd.Series:

@@ -1,5 +1,7 @@
 """Main text of made-up pages, and license notices in made-up documents."""
 
+import time
+
 from aerolith.llm.html_text import extract, main_text
 from aerolith.llm.licenses import NoticeIndex, find_notices, license_texts, public_notices
 
@@ -53,10 +55,40 @@ def test_many_unclosed_elements():
     assert main_text(f"<article><table><tr><td class=ad>{LONG}<td>{LONG}</table>") == LONG
 
 
+def test_attributes_are_read_as_browsers_do():
+    for tag in ("<a href=/o'brien>", '<img alt="6" wide">', "<b title='>'>", "<i x = \">\" y>", "<b ='>", "<u a=b=c'\"d>"):
+        assert main_text(f"<article><p>{tag}It's said.</p><p>{LONG}</p></article>") == f"It's said. {LONG}", tag
+    assert main_text(f"<article><p>{LONG}</p><p title=\"open>{LONG}</p></article>") == f"{LONG} {LONG}"
+    assert main_text(f"<article>{LONG} <a href='x") == LONG
+
+
+def test_links_and_names_within_an_article():
+    for part in (
+        f"<p><a href=x>{LONG}</a></p>",
+        f"<p>Read the <a>\n{' ' * 200}guide\n</a> now.</p>",
+        f'<p class="share-price">{LONG}</p>',
+        f'<div id="search-for-life"><p>{LONG}</p></div>',
+    ):
+        text = "Read the guide now." if "guide" in part else LONG
+        assert main_text(f"<article><p>{LONG}</p>{part}</article>") == f"{LONG} {text}", part
+    for name in ("comments-section", "share", "ad-slot", "related-posts", "sidebar_left", "cookie-banner"):
+        assert main_text(f'<article><p>{LONG}</p><div class="x {name}"><p>{LONG}</p></div></article>') == LONG, name
+    menu = "<div>" + "<p><a href=x> One </a></p>" * 3 + "</div>"
+    assert main_text(f"{menu}<div><p>{LONG}</p></div>") == LONG
+
+
+def test_time_grows_with_the_length_alone():
+    for part in ("<div ", "<a href='", "<!-", '<p a="', "<b>", "</i", "<p x=", "&lt;<"):
+        begin = time.process_time()
+        main_text(f"<article>{LONG}" + part * 100_000)
+        assert time.process_time() - begin < 10, part
+
+
 def test_rows(spark):
     pages = spark.createDataFrame([(1, None, "x"), (2, PAGE, "x"), (2, PAGE, "x")], "page_id long, html string, text string")
     rows = extract(pages).collect()
     assert sorted(r.n_chars for r in rows) == [0] + [len(main_text(PAGE))] * 2
+    assert rows[0].asDict().keys() == {"page_id", "html", "text", "n_chars"} and extract(pages.limit(0)).count() == 0
 
 
 def test_notices(spark):
