@@ -2,9 +2,9 @@
 
 Every text has a 64-bit key. Keys that occur once need no comparison. The texts of the others go
 into an index: a directory maps the leading bits of a key to a bucket, and doubles until no bucket
-holds more than a set number of bytes. One task owns each bucket's range of keys and writes its
-file; texts that share a key form a chain there, told apart by their bytes. Copies collapse while
-they are aggregated, before the shuffle, so a text with very many copies costs a row per task.
+holds more than a set number of bytes. Tasks own buckets: a bucket's texts are dealt to its owner, which
+chains those that share a key and tells them apart by their bytes. Where a key has very many rows, several
+owners share them, and the heads of their chains meet again. Rows find their entry by bucket and key.
 """
 
 from __future__ import annotations
@@ -17,6 +17,8 @@ from aerolith.llm.storage import stored
 
 BUCKET_BYTES = 64 << 20
 MAX_DEPTH = 12
+#: Rows with one key that a single task compares.
+OWNER_ROWS = 10_000
 UPPER = "ABCDEFGHIJKLMNOPQRSTUVWXYZ"
 
 
@@ -45,34 +47,56 @@ def split_directory(loads: dict[int, int], max_depth: int, capacity: int) -> lis
     return found
 
 
-def copy_index(docs: DataFrame, id_col: str, text_col: str, bucket_bytes: int, max_depth: int) -> DataFrame:
-    """The stored index: for each text that may have copies, its key and digest and the row that stays."""
+def bucket_of(buckets: list[tuple[int, int, int]], max_depth: int) -> Column:
+    """The bucket of a row's ``_key``, looked up in the directory by its leading bits."""
+    depth = max(depth for _, _, depth in buckets)
+    if not depth:
+        return F.lit(0)
+    shift = max_depth - depth
+    directory = [i for i, (first, last, _) in enumerate(buckets) for _ in range(first >> shift, (last >> shift) + 1)]
+    return F.get(F.lit(directory), F.shiftrightunsigned("_key", 64 - depth).cast("int"))
+
+
+def copy_index(docs: DataFrame, id_col: str, text_col: str, bucket_bytes: int, max_depth: int) -> tuple[DataFrame, Column]:
+    """The stored index, and the bucket where a row with a ``_key`` finds its entry.
+
+    An entry has a text's bucket, key and digest and the row that stays of its copies.
+    """
     text = ascii_lower(F.col(text_col))
     keyed = docs.select(
         F.col(id_col).alias("_id"), text.alias("_text"), F.xxhash64(text).alias("_key")
     )
     repeated = stored(
         keyed.groupBy("_key")
-        .agg(F.count(F.lit(1)).alias("n"), F.max(F.octet_length("_text")).alias("size"))
+        .agg(F.count(F.lit(1)).alias("n"), F.max(F.octet_length("_text")).cast("long").alias("size"))
         .where("n > 1")
-        .select("_key", "size"),
+        .select("_key", "n", "size"),
         "repeated-keys",
     )
-    prefix = F.shiftrightunsigned("_key", 64 - max_depth)
     # At most 2 ** max_depth rows reach the driver, whatever the size of the corpus.
+    prefix = F.shiftrightunsigned("_key", 64 - max_depth)
     loads = dict(repeated.groupBy(prefix.alias("p")).agg(F.sum("size")).toLocalIterator())
-    buckets = split_directory(loads, max_depth, bucket_bytes)
-    bucket = F.size(F.filter(F.lit([last for _, last, _ in buckets]), lambda last: last < prefix))
+    bucket = bucket_of(split_directory(loads, max_depth, bucket_bytes), max_depth)
 
-    chains = (
+    owned = (
         may_have(keyed, repeated, "_key")
-        .join(repeated.select("_key"), "_key", "left_semi")
-        .groupBy("_key", "_text", "_id")
+        .join(repeated.select("_key", F.ceil(F.col("n") / OWNER_ROWS).alias("owners")), "_key")
+        .withColumns({"bucket": bucket, "owner": F.pmod(F.xxhash64("_id"), F.col("owners"))})
+        .repartition("bucket", "owner")
+    )
+    # Owners hold whole chains, so these groups need no further shuffle.
+    heads = (
+        owned.groupBy("bucket", "owner", "_key", "_text", "_id")
         .agg(F.count(F.lit(1)).alias("n"))
-        .groupBy("_key", "_text")
+        .groupBy("bucket", "owner", "_key", "_text")
         .agg(F.max(F.struct("_id", "n")).alias("top"), F.sum("n").alias("group_size"))
+    )
+    chains = (
+        heads.repartition("bucket")
+        .groupBy("bucket", "_key", "_text")
+        .agg(F.max("top").alias("top"), F.sum("group_size").alias("group_size"))
         .select(
-            bucket.alias("bucket"),
+            "bucket",
             "_key",
             F.sha2("_text", 256).alias("text_sha256"),
             F.col("top._id").alias("_keep"),
@@ -80,11 +104,7 @@ def copy_index(docs: DataFrame, id_col: str, text_col: str, bucket_bytes: int, m
             "group_size",
         )
     )
-    return stored(
-        chains.repartition(len(buckets), "bucket").sortWithinPartitions("bucket", "_key"),
-        "copy-index",
-        partition_by="bucket" if len(buckets) > 1 else None,
-    ).drop("bucket")
+    return stored(chains.sortWithinPartitions("bucket", "_key"), "copy-index"), bucket
 
 
 def mark_copies(
@@ -104,10 +124,11 @@ def mark_copies(
     """
     docs = docs.drop("keep_id", "group_size", "kept", "text_sha256", "keep_rows")
     text = ascii_lower(F.col(text_col))
-    index = copy_index(docs, id_col, text_col, bucket_bytes, max_depth)
+    index, bucket = copy_index(docs, id_col, text_col, bucket_bytes, max_depth)
     return (
         docs.withColumns({"_key": F.xxhash64(text), "text_sha256": F.sha2(text, 256)})
-        .join(index, ["_key", "text_sha256"], "left")
+        .withColumn("_bucket", bucket)
+        .join(index.withColumnRenamed("bucket", "_bucket"), ["_bucket", "_key", "text_sha256"], "left")
         .withColumns(
             {
                 "keep_id": F.when(F.col("group_size").isNull(), F.col(id_col)).otherwise(F.col("_keep")),
@@ -116,7 +137,7 @@ def mark_copies(
             }
         )
         .withColumn("kept", F.col("keep_id").eqNullSafe(F.col(id_col)))
-        .drop("_key", "_keep")
+        .drop("_bucket", "_key", "_keep")
     )
 
 
@@ -126,14 +147,14 @@ def drop_copies(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text")
     Only rows whose key may be in the index are joined with it; all others stay where they are.
     """
     text = ascii_lower(F.col(text_col))
-    index = copy_index(docs, id_col, text_col, BUCKET_BYTES, MAX_DEPTH)
+    index, bucket = copy_index(docs, id_col, text_col, BUCKET_BYTES, MAX_DEPTH)
     keyed = docs.select(F.struct(*docs.columns).alias("_row"), F.xxhash64(text).alias("_key"))
     alone = may_have(keyed, index, "_key", absent=True)
     digest = F.sha2(ascii_lower(F.col("_row")[text_col]), 256)
     staying = stored(
         may_have(keyed, index, "_key")
-        .withColumn("text_sha256", digest)
-        .join(index, ["_key", "text_sha256"], "left")
+        .withColumns({"bucket": bucket, "text_sha256": digest})
+        .join(index, ["bucket", "_key", "text_sha256"], "left")
         .where(F.col("group_size").isNull() | F.col("_keep").eqNullSafe(F.col("_row")[id_col]))
         .select("_row", "text_sha256", F.coalesce("keep_rows", F.lit(1)).alias("keep_rows")),
         "kept-of-copies",

@@ -7,15 +7,12 @@ from pyspark.sql import DataFrame
 from aerolith.session import work_path
 
 
-def stored(df: DataFrame, label: str, partition_by: str | None = None) -> DataFrame:
+def stored(df: DataFrame, label: str) -> DataFrame:
     """Write ``df`` once under the session's checkpoint folder and read it back.
 
     Later steps read the files instead of repeating the work, on any executor and also after
     others are lost.
     """
     path = work_path(df.sparkSession, label)
-    writer = df.write
-    if partition_by:
-        writer = writer.partitionBy(partition_by)
-    writer.parquet(path)
+    df.write.parquet(path)
     return df.sparkSession.read.schema(df.schema).parquet(path)
