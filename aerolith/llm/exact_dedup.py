@@ -9,6 +9,8 @@ owners share them, and the heads of their chains meet again. Rows find their ent
 
 from __future__ import annotations
 
+from itertools import accumulate
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -16,9 +18,9 @@ from aerolith.llm.keys import may_have
 from aerolith.llm.storage import stored
 
 BUCKET_BYTES = 64 << 20
-MAX_DEPTH = 12
-#: Rows with one key that a single task compares.
-OWNER_ROWS = 10_000
+MAX_DEPTH = 16
+#: What a row takes besides its text.
+ROW_BYTES = 64
 UPPER = "ABCDEFGHIJKLMNOPQRSTUVWXYZ"
 
 
@@ -35,11 +37,14 @@ def split_directory(loads: dict[int, int], max_depth: int, capacity: int) -> lis
     Starts with one bucket for all prefixes and halves each that holds more than ``capacity``. A
     bucket of a single prefix may stay larger; its owner task then spills.
     """
+    sizes = [0] * (1 << max_depth)
+    for prefix, load in loads.items():
+        sizes[prefix] = load
+    before = [0, *accumulate(sizes)]
     found, todo = [], [(0, (1 << max_depth) - 1, 0)]
     while todo:
         first, last, depth = todo.pop()
-        load = sum(n for p, n in loads.items() if first <= p <= last) if depth else sum(loads.values())
-        if load > capacity and depth < max_depth:
+        if before[last + 1] - before[first] > capacity and depth < max_depth:
             middle = (first + last) // 2
             todo += [(middle + 1, last, depth + 1), (first, middle, depth + 1)]
         else:
@@ -68,19 +73,19 @@ def copy_index(docs: DataFrame, id_col: str, text_col: str, bucket_bytes: int, m
     )
     repeated = stored(
         keyed.groupBy("_key")
-        .agg(F.count(F.lit(1)).alias("n"), F.max(F.octet_length("_text")).cast("long").alias("size"))
+        .agg(F.count(F.lit(1)).alias("n"), F.sum(F.octet_length("_text") + ROW_BYTES).alias("size"))
         .where("n > 1")
-        .select("_key", "n", "size"),
+        .select("_key", F.ceil(F.col("size") / bucket_bytes).alias("owners"), "size"),
         "repeated-keys",
     )
     # At most 2 ** max_depth rows reach the driver, whatever the size of the corpus.
     prefix = F.shiftrightunsigned("_key", 64 - max_depth)
-    loads = dict(repeated.groupBy(prefix.alias("p")).agg(F.sum("size")).toLocalIterator())
+    loads = dict(repeated.groupBy(prefix.alias("p")).agg(F.sum(F.ceil(F.col("size") / F.col("owners")))).toLocalIterator())
     bucket = bucket_of(split_directory(loads, max_depth, bucket_bytes), max_depth)
 
     owned = (
         may_have(keyed, repeated, "_key")
-        .join(repeated.select("_key", F.ceil(F.col("n") / OWNER_ROWS).alias("owners")), "_key")
+        .join(repeated.select("_key", "owners"), "_key")
         .withColumns({"bucket": bucket, "owner": F.pmod(F.xxhash64("_id"), F.col("owners"))})
         .repartition("bucket", "owner")
     )

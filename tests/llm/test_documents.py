@@ -24,8 +24,7 @@ def test_copies(spark):
     assert exact_dedup.mark_copies(docs.limit(0)).count() == 0
 
 
-def test_copies_match_a_plain_grouping(spark, monkeypatch):
-    monkeypatch.setattr(exact_dedup, "OWNER_ROWS", 7)  # so that several owners share the most common text
+def test_copies_match_a_plain_grouping(spark):
     draw = random.Random(8)
     texts = [draw.choice(["hot", "HOT", "Hot é", "", None, f"t{draw.randrange(60)}" * 40]) for _ in range(600)]
     docs = spark.createDataFrame([(i * 3 - 500, t) for i, t in enumerate(texts)], "doc_id long, text string")
@@ -34,7 +33,7 @@ def test_copies_match_a_plain_grouping(spark, monkeypatch):
     for i, t in enumerate(texts):
         groups[(t or "").translate(lower)].append(i * 3 - 500)
     want = {(i, max(ids), len(ids), i == max(ids), hashlib.sha256(t.encode()).hexdigest()) for t, ids in groups.items() for i in ids}
-    for capacity in (300, 1 << 20):
+    for capacity in (900, 1 << 20):  # with the smaller one, several owners share the most common text
         found = exact_dedup.mark_copies(docs, bucket_bytes=capacity).select("doc_id", "keep_id", "group_size", "kept", "text_sha256")
         assert {tuple(r) for r in found.collect()} == want and found.count() == 600
     assert {r.doc_id for r in exact_dedup.drop_copies(docs).collect()} == {max(ids) for ids in groups.values()}
