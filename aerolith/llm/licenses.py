@@ -1,17 +1,20 @@
 """Finding license texts and notices in documents.
 
-In each notice, the words that name the license and its version must be in the document without a gap, so
-that licenses with similar notices are kept apart. A banded alignment of the notice's other words with those
-around tells how much of it is there, and where it begins and ends.
+1. Each template, a notice or a whole license text, is winnowed: of some runs of words in a row, the rarest is
+   its fingerprint. An inverted index leads from fingerprints to templates and places in them.
+2. Runs of a document's words that are in the index name the candidates and where they may lie.
+3. A banded alignment of the template's words with those of the document tells how much of it is there, and
+   where it begins and ends.
 
-Whole license texts are found by longer runs, and what a document shares with one is the longest chain of
-three-word runs that both have in the same order. Of findings that overlap, the one with most words stays.
+In each notice, the words that name the license and its version must be in the document without a gap, so
+that licenses with similar notices are kept apart. Of findings that overlap, the one with most words stays.
 """
 
 from __future__ import annotations
 
 from bisect import bisect_left
 from collections import defaultdict
+from collections.abc import Iterator
 from pathlib import Path
 
 import numpy as np
@@ -121,10 +124,15 @@ TITLES = {
 }
 #: A part of a text counts from so many words, about a sentence.
 LEAST_WORDS = 12
-TEXT_RUN = 6
-#: Words between two runs of a text from which they are two findings.
+#: Words in a fingerprint, and the runs in a row of which one is kept. Eight equal words in a row lead to a text.
+TEXT_RUN, TEXT_WINDOW = 5, 4
+NOTICE_RUN, NOTICE_WINDOW = 2, 4
+#: Words between two fingerprints of a text from which they are two findings.
 GAP = 60
-RUN = 3
+#: Words by which an alignment may leave the line between fingerprints.
+TEXT_BAND = 16
+#: What an equal word is worth in a text's alignment, where a word that only one side has costs one.
+EQUAL = 4
 BAND = 4
 COVERAGE = 0.8
 FOUND = "array<struct<license:string,coverage:double,begin:bigint,end:bigint>>"
@@ -154,59 +162,117 @@ def holds(words: np.ndarray, phrase: np.ndarray) -> bool:
     return bool((np.lib.stride_tricks.sliding_window_view(words, len(phrase)) == phrase).all(axis=1).any())
 
 
-def common_runs(places: dict[int, list[int]], runs: np.ndarray) -> list[tuple[int, int]]:
-    """The longest chain of runs that follow each other in both texts, as (place in ``runs``, place in template)."""
-    ends: list[int] = []  # least last place in the template of a chain of each length
+class Fingerprints:
+    """An inverted index from the winnowed runs of templates, given as word hashes, to their places.
+
+    Of any ``window`` runs of ``size`` words in a row, the one that fewest templates have is kept, so a document
+    that shares ``size + window - 1`` words in a row with a template also has a fingerprint of it. Runs that a
+    template repeats don't tell a place in it and are left out.
+    """
+
+    def __init__(self, templates: list[np.ndarray], size: int, window: int):
+        self.size, self.index = size, defaultdict(list)
+        runs = [shingles(words, size) for words in templates]
+        known, counts = np.unique(np.concatenate([np.empty(0, np.uint64), *runs]), return_counts=True)
+        rarity = np.empty(len(known), np.int64)
+        rarity[np.lexsort((known, counts))] = np.arange(len(known))
+        for t, own in enumerate(runs):
+            _, first, count = np.unique(own, return_index=True, return_counts=True)
+            single = set(first[count == 1].tolist())
+            for place in winnowed(rarity[np.searchsorted(known, own)], window):
+                if place in single:
+                    self.index[int(own[place])].append((t, place))
+        self.prints = np.array(sorted(self.index), np.uint64)
+
+    def hits(self, words: np.ndarray) -> Iterator[tuple[int, int, int]]:
+        """Each fingerprint among the words: its place there, the template and the place in the template."""
+        if len(words) < self.size:
+            return
+        runs = shingles(words, self.size)
+        for at in np.flatnonzero(among(runs, self.prints)).tolist():
+            for t, place in self.index[int(runs[at])]:
+                yield at, t, place
+
+
+def winnowed(ranks: np.ndarray, window: int) -> list[int]:
+    """The places of the least rank in each ``window`` ranks in a row, or in all if there are fewer."""
+    if not len(ranks):
+        return []
+    windows = np.lib.stride_tricks.sliding_window_view(ranks, min(window, len(ranks)))
+    return np.unique(np.arange(len(windows)) + windows.argmin(axis=1)).tolist()
+
+
+def in_order(hits: list[tuple[int, int]]) -> list[tuple[int, int]]:
+    """The most hits that follow each other in both texts, from those in order of their first place."""
+    ends: list[int] = []  # the least last place of a chain of each length
     tops: list[int] = []
-    steps: list[tuple[int, int, int]] = []
-    for at, run in enumerate(runs.tolist()):
-        for place in places.get(run, ()):  # from the last, so that a run is used once
-            k = bisect_left(ends, place)
-            steps.append((at, place, tops[k - 1] if k else -1))
-            ends[k : k + 1], tops[k : k + 1] = [place], [len(steps) - 1]
+    before: list[int] = []
+    for i, (_, place) in enumerate(hits):
+        k = bisect_left(ends, place)
+        before.append(tops[k - 1] if k else -1)
+        ends[k : k + 1], tops[k : k + 1] = [place], [i]
     chain, i = [], tops[-1] if tops else -1
     while i >= 0:
-        at, place, i = steps[i]
-        chain.append((at, place))
+        chain.append(hits[i])
+        i = before[i]
     return chain[::-1]
 
 
+def align_along(template: np.ndarray, words: np.ndarray, chain: list[tuple[int, int]]) -> tuple[int, int, int]:
+    """The best local alignment near a chain of (place in words, place in template): equal words, begin and end.
+
+    For each word of the template, only words within ``TEXT_BAND`` of the lines through the hits before and after
+    it are compared, so time grows with the template's length and not with its square.
+    """
+    at, place = np.array(chain).T
+    rows = np.arange(max(0, place[0] - GAP), min(len(template), place[-1] + GAP + TEXT_RUN))
+    after = np.searchsorted(place, rows)
+    lines = [(at - place)[np.clip(k, 0, len(at) - 1)] + rows for k in (after - 1, after)]
+    lows = np.maximum.accumulate(np.clip(np.minimum(*lines) - TEXT_BAND, 0, len(words)))
+    highs = np.maximum.accumulate(np.clip(np.maximum(*lines) + TEXT_BAND + 1, 0, len(words)))
+    # A cell holds the score, the number of equal words and the begin of the best alignment that ends there.
+    score, equal = 1 << 44, 1 << 28
+    fresh = np.arange(len(words) + 1)
+    cells, skips = fresh.copy(), fresh * score
+    best, end = 0, 0
+    for word, low, high in zip(template[rows], lows.tolist(), highs.tolist()):
+        old, here = cells[low : high + 1], slice(low, high + 1)
+        new = np.maximum(old - score, fresh[here])
+        new[1:] = np.maximum(new[1:], np.where(words[low:high] == word, old[:-1] + (EQUAL * score + equal), 0))
+        cells[here] = new = np.maximum.accumulate(new + skips[: len(new)]) - skips[: len(new)]
+        top = int(new.argmax())
+        if new[top] > best:
+            best, end = int(new[top]), low + top
+    return best % score // equal, best % equal, end
+
+
 class TextIndex:
-    """License texts as word hashes, with the places of their runs."""
+    """License texts as word hashes, with their fingerprints."""
 
     def __init__(self, texts: list[tuple[str, str]]):
-        self.texts, self.index = [], defaultdict(list)
-        for t, (name, text) in enumerate(texts):
-            words = word_hashes(text)
-            places = defaultdict(list)
-            for place, run in reversed(list(enumerate(shingles(words, RUN).tolist()))):
-                places[run].append(place)
-            self.texts.append((name, len(words), dict(places), word_hashes(TITLES.get(name))))
-            runs, first, count = np.unique(shingles(words, TEXT_RUN), return_index=True, return_counts=True)
-            for run, place in zip(runs[count == 1].tolist(), first[count == 1].tolist()):
-                self.index[run].append((t, place))
-        self.prints = np.array(sorted(self.index), np.uint64)
+        self.texts = [(name, word_hashes(text), word_hashes(TITLES.get(name))) for name, text in texts]
+        self.prints = Fingerprints([words for _, words, _ in self.texts], TEXT_RUN, TEXT_WINDOW)
 
     def search(self, words: np.ndarray) -> list[tuple[int, str, float, int, int]]:
         """Each text or part of one: words matched, license, share of the text, first word and the one after the last."""
-        runs = shingles(words, TEXT_RUN)
         hits = defaultdict(list)
-        for at in np.flatnonzero(among(runs, self.prints)).tolist():
-            for t, place in self.index[int(runs[at])]:
-                hits[t].append((at, place))
+        for at, t, place in self.prints.hits(words):
+            hits[t].append((at, place))
         found = []
         for t, seeds in hits.items():
-            name, size, places, title = self.texts[t]
+            name, template, title = self.texts[t]
+            size = len(template)
             # A text begins anew after a long gap, or where its places jump back.
             cuts = [i for i, ((a, x), (b, y)) in enumerate(zip(seeds, seeds[1:]), 1) if b - a > GAP or y < x - size // 2]
             for i, j in zip([0, *cuts], [*cuts, len(seeds)]):
                 low = max(seeds[i][0] - GAP, seeds[i - 1][0] + TEXT_RUN if i else 0)
                 high = min(seeds[j - 1][0] + TEXT_RUN + GAP, seeds[j][0] if j < len(seeds) else len(words))
                 part = words[low:high]
-                chain = common_runs(places, shingles(part, RUN)) if len(part) >= RUN else []
-                count = len({place + k for _, place in chain for k in range(RUN)})
-                if count >= LEAST_WORDS and (not len(title) or holds(part, title)):
-                    found.append((count, name, count / size, low + chain[0][0], low + chain[-1][0] + RUN))
+                if len(title) and not holds(part, title):
+                    continue
+                count, first, end = align_along(template, part, in_order([(at - low, place) for at, place in seeds[i:j]]))
+                if count >= LEAST_WORDS:
+                    found.append((count, name, count / size, low + first, low + end))
         return found
 
 
@@ -235,35 +301,38 @@ def best_apart(found: list[tuple[int, str, float, int, int]]) -> list[tuple[int,
 
 
 class NoticeIndex:
-    """Notices as word hashes, by the first words of what names their license, and the license texts."""
+    """Notices as word hashes, by the fingerprints of what names their license, and the license texts.
+
+    A name of one word counts together with the word before it.
+    """
 
     def __init__(self, notices: list[tuple[str, str]], texts: list[tuple[str, str]] = (), coverage: float = COVERAGE):
         self.coverage, self.texts = coverage, TextIndex(texts)
-        # Notices by the words that name the license: few phrases are looked up, and each has several notices.
-        self.phrases: dict[bytes, tuple[np.ndarray, list[tuple[str, np.ndarray, int]]]] = {}
+        # Notices by the words that name the license: each such phrase has several notices.
+        phrases: dict[bytes, tuple[np.ndarray, list[tuple[str, np.ndarray, int]]]] = {}
         for name, text in notices:
             before, _, rest = text.rpartition("[") if "[" in text else ("", "", text)
-            phrase = word_hashes(rest.partition("]")[0])
-            if len(phrase):
-                same = self.phrases.setdefault(phrase.tobytes(), (phrase, []))[1]
-                same.append((name, word_hashes(text), len(word_hashes(before))))
-        self.index = defaultdict(list)
-        for phrase, same in self.phrases.values():
-            self.index[int(phrase[0])].append((phrase, same))
-        self.prints = np.array(sorted(self.index), np.uint64)
+            words, place = word_hashes(text), len(word_hashes(before))
+            end = place + len(word_hashes(rest.partition("]")[0]))
+            place = max(0, min(place, end - NOTICE_RUN))
+            if end - place < NOTICE_RUN:
+                raise ValueError(f"a notice needs {NOTICE_RUN} words or more: {text!r}")
+            phrases.setdefault(words[place:end].tobytes(), (words[place:end], []))[1].append((name, words, place))
+        self.phrases = list(phrases.values())
+        self.prints = Fingerprints([phrase for phrase, _ in self.phrases], NOTICE_RUN, NOTICE_WINDOW)
 
     def search(self, text: str | None) -> list[tuple[str, float, int, int]]:
         """Each notice in ``text``: license, share of the template found, and its characters."""
         words = word_hashes(text)
         found = self.texts.search(words)
-        for at in np.flatnonzero(among(words, self.prints)).tolist():
-            for phrase, same in self.index[int(words[at])]:
-                if not np.array_equal(words[at : at + len(phrase)], phrase):
-                    continue
-                for name, template, place in same:
-                    count, first, end = align(template, words, at - place)
-                    if count >= self.coverage * len(template) and first <= at and end >= at + len(phrase):
-                        found.append((count, name, count / len(template), first, end))
+        for at, p in sorted({(at - place, p) for at, p, place in self.prints.hits(words) if at >= place}):
+            phrase, same = self.phrases[p]
+            if not np.array_equal(words[at : at + len(phrase)], phrase):
+                continue
+            for name, template, place in same:
+                count, first, end = align(template, words, at - place)
+                if count >= self.coverage * len(template) and first <= at and end >= at + len(phrase):
+                    found.append((count, name, count / len(template), first, end))
         if not found:
             return []
         # Lower case may change a text's length, so places come from the same text as the words.

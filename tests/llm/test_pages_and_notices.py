@@ -1,9 +1,24 @@
 """Main text of made-up pages, and license notices in made-up documents."""
 
+import random
 import time
 
+import numpy as np
+
 from aerolith.llm.html_text import extract, main_text
-from aerolith.llm.licenses import NoticeIndex, find_notices, license_texts, public_notices
+from aerolith.llm.licenses import (
+    COVERAGE,
+    EQUAL,
+    Fingerprints,
+    NoticeIndex,
+    align,
+    align_along,
+    best_apart,
+    find_notices,
+    license_texts,
+    public_notices,
+)
+from aerolith.llm.words import word_hashes
 
 LONG = "The river runs through the town and on to the sea, and the people who live by it know all of its moods."
 PAGE = f"""<html><head><title>T</title><script>var a = "<p>no</p>";</script></head><body>
@@ -140,3 +155,60 @@ def test_similar_notices_stay_apart():
         assert [f[0] for f in index.search(f"{LONG} {text} {LONG}")] == [name], text
     header = next(text for name, text in public_notices() if name == "Apache-2.0" and "applicable law" in text)
     assert [f[:2] for f in index.search(f"{LONG} {header} {LONG}")] == [("Apache-2.0", 1.0)]
+
+
+def test_notices_against_all_alignments():
+    """Texts made up of notices with words added or lost; every notice is aligned wherever its name stands."""
+    rnd = random.Random(5)
+    notices = rnd.sample(public_notices(), 150)
+    index = NoticeIndex(notices)
+    for _ in range(40):
+        words = []
+        for _, notice in rnd.sample(notices, 3):
+            own = notice.replace("[", "").replace("]", "").split()
+            if rnd.random() < 0.5:
+                own.insert(rnd.randrange(len(own)), "perhaps")
+            if rnd.random() < 0.3:
+                own.pop(rnd.randrange(len(own)))
+            words += [*own, *["filler"] * rnd.randrange(8)]
+        text = " ".join(words)
+        hashes, expected = word_hashes(text), []
+        for phrase, same in index.phrases:
+            for at in range(len(hashes) - len(phrase) + 1):
+                if (hashes[at : at + len(phrase)] == phrase).all():
+                    for name, template, place in same:
+                        count, first, end = align(template, hashes, at - place)
+                        if count >= COVERAGE * len(template) and first <= at and end >= at + len(phrase):
+                            expected.append((count, name, count / len(template), first, end))
+        assert [x[:2] for x in index.search(text)] == [(name, share) for _, name, share, _, _ in best_apart(expected)], text
+
+
+def test_shared_words_lead_to_a_fingerprint():
+    rnd = random.Random(6)
+    templates = [word_hashes(" ".join(rnd.choices("abcdefghijklmnopqrstuvwxyz", k=80))) for _ in range(5)]
+    prints = Fingerprints(templates, 5, 4)
+    for t, words in enumerate(templates):
+        for i in range(len(words) - 7):
+            assert t in {x for _, x, _ in prints.hits(words[i : i + 8])}
+        assert sum(x == t for _, x, _ in prints.hits(words)) < 60
+    assert not list(prints.hits(word_hashes(""))) and not list(Fingerprints([], 5, 4).hits(templates[0]))
+
+
+def test_text_alignment_against_the_full_table():
+    rnd = random.Random(7)
+    for _ in range(30):
+        template = np.array(rnd.choices(range(30), k=60), np.uint64)
+        words = template[rnd.randrange(10) : 50 + rnd.randrange(10)].tolist()
+        for _ in range(4):
+            words.insert(rnd.randrange(len(words)), 99)
+            words.pop(rnd.randrange(len(words)))
+        score = [[0] * (len(words) + 1) for _ in range(len(template) + 1)]
+        for i, a in enumerate(template.tolist(), 1):
+            for j, b in enumerate(words, 1):
+                score[i][j] = max(0, score[i - 1][j] - 1, score[i][j - 1] - 1, score[i - 1][j - 1] + EQUAL if a == b else 0)
+        best = max(map(max, score))
+        start = next((i, k) for i in range(len(words) - 4) for k in range(56) if words[i : i + 4] == template[k : k + 4].tolist())
+        count, first, end = align_along(template, np.array(words, np.uint64), [start])
+        # The score is four for each equal word, less one for each word skipped on either side.
+        skipped_here = end - first - count
+        assert 0 <= EQUAL * count - skipped_here - best <= len(template) - count, (count, first, end, best)
