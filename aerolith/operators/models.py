@@ -16,7 +16,7 @@ from pyspark.ml.evaluation import BinaryClassificationEvaluator
 from pyspark.ml.feature import OneHotEncoder, StringIndexer, VectorAssembler
 from pyspark.ml.functions import vector_to_array
 from pyspark.ml.regression import LinearRegression
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from aerolith.functions.convert import cancelled_flag, parse_flight_date, to_int
@@ -89,6 +89,14 @@ def rmse(predictions: DataFrame, label: str = "ArrDelay", prediction: str = "pre
     ).first()[0]
 
 
+def save_model(model: PipelineModel, path: str, measure: str, value: float | None) -> None:
+    """Save ``model`` in ``path``, a new folder, and how well it did beside it; print that as well."""
+    model.save(f"{path}/model")
+    spark = SparkSession.active()
+    spark.createDataFrame([(measure, value)], "measure string, value double").coalesce(1).write.parquet(f"{path}/quality")
+    print(f"{path}: {measure} {value}")
+
+
 def cancellation_lines(distinct_lines: DataFrame) -> DataFrame:
     """Lines with a flight date, labelled by the cancellation flag, with schedule features."""
     return distinct_lines.select(

@@ -213,6 +213,16 @@ def test_arrival_delay_model_beats_mean_by_half(spark, small_dir):
     assert rmse(predicted) <= 0.5 * base
 
 
+def test_saved_model_keeps_its_measure(spark, scratch):
+    from pyspark.ml import Pipeline, PipelineModel
+    from aerolith.operators.models import save_model
+
+    path = os.path.join(scratch, "model")
+    save_model(Pipeline(stages=[]).fit(spark.range(1)), path, "auc", 0.75)
+    assert PipelineModel.load(f"{path}/model").stages == []
+    assert [tuple(r) for r in spark.read.parquet(f"{path}/quality").collect()] == [("auc", 0.75)]
+
+
 def test_csv_chunks_round_trip_with_cap(spark, scratch):
     from aerolith.schemas import FACT_SCHEMA
 
@@ -335,3 +345,38 @@ def test_archives_load_into_the_fact_table_once(spark, small_dir, scratch):
     assert store.facts().count() == expected.count() > 0
     assert ingest_archives(spark, folder, store).rows.isEmpty()
     assert {r.status for r in store.ledger().collect()} == {"completed", "error"}
+
+
+def test_warehouse_rejects_broken_references_in_turn(spark, scratch):
+    from aerolith.plans import warehouse as w
+
+    def rows(table, *values):
+        known = w.TABLES[table].schema
+        return spark.createDataFrame([tuple(v.get(n) for n in known.names) for v in values], known)
+
+    path = os.path.join(scratch, "warehouse")
+    sources = {
+        w.AREAS: rows(w.AREAS, {"Wac": 1, "WacSeqID2": 1, "IsLatest": True}, {"Wac": 1, "WacSeqID2": 2, "IsLatest": False}),
+        w.AIRPORTS: rows(w.AIRPORTS, {"AirportID": 10, "AirportWac": 1}, {"AirportID": 11, "AirportWac": 9}, {"AirportID": 12}),
+        w.CARRIERS: rows(w.CARRIERS, {"UniqueCarrier": "AA", "WAC": 1}, {"UniqueCarrier": "AA", "WAC": 1}),
+        w.FLIGHTS: rows(
+            w.FLIGHTS,
+            {"OriginAirportID": 10, "DestAirportID": 12, "Operating_Airline": "AA"},
+            {"OriginAirportID": 11, "DestAirportID": 10, "Operating_Airline": "aa"},
+            {},
+            {},
+        ),
+        w.TRAFFIC: rows(w.TRAFFIC),
+    }
+    counts = {r[0]: tuple(r)[1:] for r in w.load_warehouse(spark, sources, path).collect()}
+    assert counts == {
+        w.AREAS: (2, 1, 1, 0),
+        w.AIRPORTS: (3, 2, 0, 1),
+        w.CARRIERS: (2, 1, 1, 0),
+        w.FLIGHTS: (4, 3, 0, 1),
+        w.TRAFFIC: (0, 0, 0, 0),
+    }
+    rejects = {r.table_name: r for r in spark.read.parquet(f"{path}/rejects").collect()}
+    assert rejects[w.FLIGHTS].broken == ["flight_origin", "flight_carrier"] and '"OriginAirportID":11' in rejects[w.FLIGHTS].row
+    assert rejects[w.AIRPORTS].broken == ["airport_area"] and len(rejects) == 2
+    assert spark.read.parquet(f"{path}/{w.AREAS}").first().WacSeqID2 == 1
