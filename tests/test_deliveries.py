@@ -4,6 +4,7 @@ import datetime as dt
 
 from pyspark.sql import functions as F
 
+from aerolith.operators.column_types import report_column_types
 from aerolith.operators.quality import keyed_flights, revision_changes
 from aerolith.plans.ingest import FlightStore, archived_files, ingest_folder, load_with_quarantine
 from aerolith.schemas import FACT_COLUMNS, RAW_COLUMNS, SOURCE_COLUMN
@@ -159,3 +160,25 @@ def test_quarantine_and_loaded_lines_are_all_lines(spark, tmp_path):
     bad = load_with_quarantine(lines, str(tmp_path / "facts"), str(tmp_path / "bad"))
     assert sorted(r.reasons for r in bad.collect()) == [["Distance"], ["FlightDate"]]
     assert [r.Distance for r in spark.read.parquet(str(tmp_path / "facts")).collect()] == [922]
+
+
+def test_column_types_of_a_folder(spark, tmp_path):
+    files = {
+        "a.csv": 'Id, Day ,Size,Size,Note\n1,2021-02-28,1.5,,x\n"+2",,3,7,\n\nId, Day ,Size,Size,Note\n',
+        "b.csv": '"Id","Day","Note",""\r\n"3000000000","2021-02-30","",""\r\n',
+        "c.csv": "Id,Other\n 5 \n",
+        "d.csv": "Id\nId\n",
+        "e.csv": "",
+    }
+    folder = tmp_path / "types"
+    folder.mkdir()
+    for name, text in files.items():
+        (folder / name).write_text(text, newline="")
+    assert {tuple(r) for r in report_column_types(spark, str(folder)).collect()} == {
+        ("Id", "double", 3, 2, 1, 0, 0),
+        ("Day", "string", 2, 0, 0, 1, 1),
+        ("Size", "double", 1, 0, 1, 0, 0),
+        ("Note", "string", 2, 0, 0, 0, 2),
+        ("Other", "string", 1, 0, 0, 0, 1),
+    }
+    assert report_column_types(spark, str(folder), lambda path: False).count() == 0
