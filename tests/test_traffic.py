@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from aerolith.jobs import sinks
 from aerolith.operators.cleaning import dedup_full_row
 
 
@@ -15,3 +16,11 @@ def test_lines_move_before_they_are_compared(spark):
     steps = plan(distinct)
     assert steps.count("Exchange") == 1 and steps.rindex("HashAggregate") < steps.index("Exchange")
     assert sorted(distinct.collect(), key=str) == sorted([("A", ""), ("a", ""), ("a", None)], key=str)
+
+
+def test_rows_loaded_twice_are_cleaned_once(spark, small_dir, monkeypatch):
+    loads = []
+    write = sinks.file_sinks.write_fact_partitions
+    monkeypatch.setattr(sinks.file_sinks, "write_fact_partitions", lambda rows, path: (loads.append(plan(rows)), write(rows, path)))
+    assert sinks.fact_partitioned_write(spark, small_dir).count() > 0
+    assert len(loads) == 2 and not any("Exchange" in steps for steps in loads)
