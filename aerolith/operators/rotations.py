@@ -36,9 +36,12 @@ def moment(time: F.Column, after: F.Column) -> F.Column:
 
 
 def latest_deliveries(legs: DataFrame) -> DataFrame:
-    """One row per scheduled leg: files may be delivered again, and the last name in order holds the revision."""
+    """One row per scheduled leg: files may be delivered again, and the last name in order holds the revision.
+
+    Legs move once, by aircraft and day, which also is how the rotations need them.
+    """
     others = [c for c in legs.columns if c not in LEG_KEY]
-    latest = legs.groupBy(*LEG_KEY).agg(
+    latest = legs.repartition("tail", "FlightDate").groupBy(*LEG_KEY).agg(
         F.max_by(F.struct(*others), F.struct(SOURCE_COLUMN, "DepTime", "ArrTime", "ArrDelay")).alias("x")
     )
     return latest.select(*LEG_KEY, "x.*").select(*legs.columns)

@@ -4,6 +4,8 @@ from __future__ import annotations
 
 from aerolith.jobs import sinks
 from aerolith.operators.cleaning import dedup_full_row
+from aerolith.operators.rotations import operated_legs, rotation_gaps
+from aerolith.sources.tables import raw_lines
 
 
 def plan(df) -> str:
@@ -24,3 +26,9 @@ def test_rows_loaded_twice_are_cleaned_once(spark, small_dir, monkeypatch):
     monkeypatch.setattr(sinks.file_sinks, "write_fact_partitions", lambda rows, path: (loads.append(plan(rows)), write(rows, path)))
     assert sinks.fact_partitioned_write(spark, small_dir).count() > 0
     assert len(loads) == 2 and not any("Exchange" in steps for steps in loads)
+
+
+def test_legs_move_once_by_aircraft_and_day(spark, small_dir):
+    steps = plan(rotation_gaps(operated_legs(raw_lines(spark, small_dir)))).splitlines()
+    moves = [step for step in steps if "Exchange hashpartitioning(tail" in step]
+    assert moves and not any("CRSDepTime" in step for step in moves)
